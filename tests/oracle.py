@@ -1,0 +1,63 @@
+"""Compare a Spark result with reference SQL run by DuckDB over the same tables."""
+
+from __future__ import annotations
+
+import datetime as dt
+import math
+import os
+from collections import Counter
+
+import duckdb
+
+FEEDS = (
+    "user_behavior",
+    "access_log",
+    "marketing_events",
+    "ad_click_log",
+    "login_log",
+    "sensor_feed",
+    "text_lines",
+)
+
+
+def duck_rows(source_dir: str, sql: str) -> list[tuple]:
+    con = duckdb.connect()
+    con.execute("SET TimeZone = 'UTC'")
+    for name in FEEDS:
+        path = os.path.join(source_dir, f"{name}.parquet")
+        if os.path.exists(path):
+            con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
+    return con.execute(sql).fetchall()
+
+
+def _norm(v, digits: int):
+    if isinstance(v, float):
+        if math.isnan(v):
+            return "nan"
+        return round(v, digits)
+    if isinstance(v, dt.datetime):
+        if v.tzinfo is not None:
+            v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
+        return v
+    if isinstance(v, (list, tuple)):
+        return tuple(_norm(x, digits) for x in v)
+    if hasattr(v, "__float__") and not isinstance(v, (int, bool)):
+        return round(float(v), digits)
+    return v
+
+
+def normalise(rows, digits: int = 6) -> Counter:
+    return Counter(tuple(_norm(v, digits) for v in row) for row in rows)
+
+
+def assert_matches_sql(df, source_dir: str, sql: str, digits: int = 6) -> int:
+    """Assert the DataFrame holds the same bag of rows as the SQL; returns the row count."""
+    got = normalise([tuple(r) for r in df.collect()], digits)
+    want = normalise(duck_rows(source_dir, sql), digits)
+    missing = want - got
+    extra = got - want
+    assert not missing and not extra, (
+        f"{sum(missing.values())} missing, e.g. {list(missing)[:3]}; "
+        f"{sum(extra.values())} extra, e.g. {list(extra)[:3]}"
+    )
+    return sum(want.values())
