@@ -38,7 +38,7 @@ def block_of(order_col: str, width: int = DEFAULT_BLOCK) -> Column:
 
 
 def _with_blocks(df: DataFrame, blocks: Sequence[Column]) -> tuple[DataFrame, list[str]]:
-    names = [f"_blk{i}" for i in range(len(blocks))]
+    names = [f"__blk{i}" for i in range(len(blocks))]
     return df.withColumns(dict(zip(names, blocks))), names
 
 
@@ -59,21 +59,21 @@ def running_aggregate(
     """
     keys = list(keys)
     agg = {"sum": F.sum, "max": F.max}[how]
-    base, bcols = _with_blocks(df.withColumn("_v", value), blocks)
+    base, bcols = _with_blocks(df.withColumn("__v", value), blocks)
     end = Window.currentRow if inclusive else -1
     within_w = Window.partitionBy(*keys, *bcols).orderBy(*order).rowsBetween(Window.unboundedPreceding, end)
-    rows = base.withColumn("_within", agg("_v").over(within_w))
+    rows = base.withColumn("__within", agg("__v").over(within_w))
 
-    summary = base.groupBy(*keys, *bcols).agg(agg("_v").alias("_blk_total"))
+    summary = base.groupBy(*keys, *bcols).agg(agg("__v").alias("__blk_total"))
     before_w = Window.partitionBy(*keys).orderBy(*bcols).rowsBetween(Window.unboundedPreceding, -1)
-    summary = summary.select(*keys, *bcols, agg("_blk_total").over(before_w).alias("_before"))
+    summary = summary.select(*keys, *bcols, agg("__blk_total").over(before_w).alias("__before"))
 
     joined = rows.join(summary, on=[*keys, *bcols], how="inner")
     if how == "sum":
-        result = F.coalesce(F.col("_before"), F.lit(0)) + F.coalesce(F.col("_within"), F.lit(0))
+        result = F.coalesce(F.col("__before"), F.lit(0)) + F.coalesce(F.col("__within"), F.lit(0))
     else:
-        result = F.greatest(F.col("_before"), F.col("_within"))
-    return joined.withColumn(out, result).drop(*bcols, "_v", "_within", "_before")
+        result = F.greatest(F.col("__before"), F.col("__within"))
+    return joined.withColumn(out, result).drop(*bcols, "__v", "__within", "__before")
 
 
 def row_numbers(
@@ -100,19 +100,19 @@ def neighbour(
     keys = list(keys)
     previous = direction == "previous"
     names = list(dict.fromkeys([*order, *fields]))
-    base, bcols = _with_blocks(df.withColumn("_rec", F.struct(*[F.col(c) for c in names])), blocks)
+    base, bcols = _with_blocks(df.withColumn("__rec", F.struct(*[F.col(c) for c in names])), blocks)
     within_w = Window.partitionBy(*keys, *bcols).orderBy(*order)
     shift = F.lag if previous else F.lead
-    rows = base.withColumn("_near", shift("_rec").over(within_w))
+    rows = base.withColumn("__near", shift("__rec").over(within_w))
 
-    edge = (F.max if previous else F.min)("_rec")
-    summary = base.groupBy(*keys, *bcols).agg(edge.alias("_edge"))
+    edge = (F.max if previous else F.min)("__rec")
+    summary = base.groupBy(*keys, *bcols).agg(edge.alias("__edge"))
     across_w = Window.partitionBy(*keys).orderBy(*bcols)
-    summary = summary.select(*keys, *bcols, shift("_edge").over(across_w).alias("_adjacent"))
+    summary = summary.select(*keys, *bcols, shift("__edge").over(across_w).alias("__adjacent"))
 
     joined = rows.join(summary, on=[*keys, *bcols], how="inner")
-    return joined.withColumn(out, F.coalesce(F.col("_near"), F.col("_adjacent"))).drop(
-        *bcols, "_rec", "_near", "_adjacent"
+    return joined.withColumn(out, F.coalesce(F.col("__near"), F.col("__adjacent"))).drop(
+        *bcols, "__rec", "__near", "__adjacent"
     )
 
 
