@@ -426,7 +426,7 @@ def rising_level_alarms_job(spark, source_dir, results_dir=None):
 
 # ---------------------------------------------------------------- reference SQL
 
-_READINGS = """
+READINGS_CTE = """
 parsed AS (
   SELECT line_no, CAST(received_at AS TIMESTAMP) AS received_at, line,
          CASE WHEN contains(line, ',') THEN string_split(line, ',') ELSE string_split(line, ' ') END AS parts
@@ -439,7 +439,7 @@ parsed AS (
     AND TRY_CAST(parts[3] AS DOUBLE) IS NOT NULL
 )"""
 
-_CLASSIFIED = _READINGS + """,
+CLASSIFIED_CTE = READINGS_CTE + """,
 marked AS (
   SELECT *, max(ts) OVER (ORDER BY line_no ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) - 3 AS wm,
          ts - ((ts % 5) + 5) % 5 AS s
@@ -451,43 +451,43 @@ marked AS (
 )"""
 
 INGEST_SENSOR_LINES_SQL = f"""
-WITH {_READINGS}
+WITH {READINGS_CTE}
 SELECT line_no, received_at, sensor_id, make_timestamp(ts * 1000000) AS event_time, height FROM readings
 """
 
 SENSOR_REJECTS_SQL = f"""
-WITH {_READINGS}
+WITH {READINGS_CTE}
 SELECT line_no, line FROM sensor_feed WHERE line_no NOT IN (SELECT line_no FROM readings)
 """
 
 GROUPED_SUM_SQL = f"""
-WITH {_READINGS}
+WITH {READINGS_CTE}
 SELECT sensor_id, count(*) AS readings, sum(height) AS height_sum FROM readings GROUP BY sensor_id
 """
 
 WINDOW_REDUCE_SQL = f"""
-WITH {_READINGS}
+WITH {READINGS_CTE}
 SELECT sensor_id, make_timestamp(s * 1000000) AS window_start, make_timestamp((s + 3) * 1000000) AS window_end,
        sum(height) AS height_sum
 FROM (SELECT *, ts - ((ts % 3) + 3) % 3 AS s FROM readings) GROUP BY sensor_id, s
 """
 
 WINDOW_AGGREGATE_SQL = f"""
-WITH {_READINGS}
+WITH {READINGS_CTE}
 SELECT sensor_id, make_timestamp(s * 1000000) AS window_start, make_timestamp((s + 5) * 1000000) AS window_end,
        count(*) AS readings, sum(height) AS height_sum
 FROM (SELECT *, ts - ((ts % 5) + 5) % 5 AS s FROM readings) GROUP BY sensor_id, s
 """
 
 WINDOW_COLLECT_SQL = f"""
-WITH {_READINGS}
+WITH {READINGS_CTE}
 SELECT sensor_id, make_timestamp(s * 1000000) AS window_start, make_timestamp((s + 5) * 1000000) AS window_end,
        count(*) AS readings, list(height ORDER BY ts, line_no) AS heights
 FROM (SELECT *, ts - ((ts % 5) + 5) % 5 AS s FROM readings) GROUP BY sensor_id, s
 """
 
 SESSION_WINDOW_SQL = f"""
-WITH {_READINGS},
+WITH {READINGS_CTE},
 flagged AS (
   SELECT *, CASE WHEN ts - lag(ts) OVER (PARTITION BY sensor_id ORDER BY ts, line_no) <= 3 THEN 0 ELSE 1 END AS new
   FROM readings
@@ -500,7 +500,7 @@ FROM numbered GROUP BY sensor_id, sid
 """
 
 COUNT_WINDOW_SQL = f"""
-WITH {_READINGS},
+WITH {READINGS_CTE},
 numbered AS (SELECT *, row_number() OVER (PARTITION BY sensor_id ORDER BY line_no) - 1 AS k FROM readings)
 SELECT sensor_id, k // 3 AS window_index, min(line_no) AS first_line_no, max(line_no) AS last_line_no,
        sum(height) AS height_sum
@@ -508,7 +508,7 @@ FROM numbered GROUP BY sensor_id, k // 3 HAVING count(*) = 3
 """
 
 SLIDING_COUNT_WINDOW_SQL = f"""
-WITH {_READINGS},
+WITH {READINGS_CTE},
 numbered AS (
   SELECT *, row_number() OVER w AS k, sum(height) OVER (w ROWS BETWEEN 2 PRECEDING AND CURRENT ROW) AS hs
   FROM readings WINDOW w AS (PARTITION BY sensor_id ORDER BY line_no)
@@ -517,14 +517,14 @@ SELECT sensor_id, line_no, CAST(least(3, k) AS INTEGER) AS readings, hs AS heigh
 """
 
 ARRIVAL_TUMBLING_WINDOW_SQL = f"""
-WITH {_READINGS},
+WITH {READINGS_CTE},
 t AS (SELECT sensor_id, epoch_us(received_at) AS us FROM readings)
 SELECT sensor_id, make_timestamp(s) AS window_start, make_timestamp(s + 3000000) AS window_end, count(*) AS readings
 FROM (SELECT sensor_id, us - ((us % 3000000) + 3000000) % 3000000 AS s FROM t) GROUP BY sensor_id, s
 """
 
 ARRIVAL_SLIDING_WINDOW_SQL = f"""
-WITH {_READINGS},
+WITH {READINGS_CTE},
 t AS (SELECT sensor_id, epoch_us(received_at) AS us FROM readings),
 w AS (
   SELECT sensor_id, unnest(generate_series(
@@ -537,12 +537,12 @@ FROM w GROUP BY sensor_id, s
 """
 
 ARRIVAL_FOLLOWUPS_SQL = f"""
-WITH {_READINGS}
+WITH {READINGS_CTE}
 SELECT sensor_id, date_trunc('millisecond', received_at) AS fire_at, count(*) AS requests FROM readings GROUP BY 1, 2
 """
 
 KEYED_EVENT_CONTEXT_SQL = f"""
-WITH {_READINGS}
+WITH {READINGS_CTE}
 SELECT line_no, sensor_id, make_timestamp(ts * 1000000) AS event_time,
        make_timestamp(max(ts) OVER (ORDER BY line_no ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) * 1000000 - 1000)
        AS watermark
@@ -550,14 +550,14 @@ FROM readings
 """
 
 LATENESS_PER_EVENT_SQL = f"""
-WITH {_CLASSIFIED}
+WITH {CLASSIFIED_CTE}
 SELECT line_no, sensor_id, make_timestamp(s * 1000000) AS window_start, make_timestamp(wm * 1000000) AS watermark,
        lateness
 FROM classified
 """
 
 LATENESS_PER_BATCH_SQL = f"""
-WITH {_READINGS},
+WITH {READINGS_CTE},
 r AS (SELECT *, epoch_us(received_at) // 5000000 AS period, ts - ((ts % 5) + 5) % 5 AS s FROM readings),
 p AS (
   SELECT period, max(pm) OVER (ORDER BY period ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) - 3 AS wm
@@ -569,21 +569,21 @@ FROM r JOIN p USING (period)
 """
 
 ON_TIME_WINDOWS_SQL = f"""
-WITH {_CLASSIFIED}
+WITH {CLASSIFIED_CTE}
 SELECT sensor_id, make_timestamp(s * 1000000) AS window_start, make_timestamp((s + 5) * 1000000) AS window_end,
        count(*) AS readings
 FROM classified WHERE lateness = 'on_time' GROUP BY sensor_id, s
 """
 
 LATE_EVENTS_SQL = f"""
-WITH {_CLASSIFIED}
+WITH {CLASSIFIED_CTE}
 SELECT line_no, sensor_id, make_timestamp(ts * 1000000) AS event_time, height,
        make_timestamp(s * 1000000) AS window_start
 FROM classified WHERE lateness = 'too_late'
 """
 
 SENSOR_WINDOW_REPORT_SQL = f"""
-WITH {_CLASSIFIED}
+WITH {CLASSIFIED_CTE}
 SELECT sensor_id, make_timestamp(s * 1000000) AS window_start, make_timestamp((s + 5) * 1000000) AS window_end,
        count(*) AS readings, count(*) FILTER (WHERE lateness = 'late') AS late_readings,
        count(*) FILTER (WHERE lateness = 'late') + max(CASE WHEN lateness = 'on_time' THEN 1 ELSE 0 END) AS emissions
@@ -591,7 +591,7 @@ FROM classified WHERE lateness <> 'too_late' GROUP BY sensor_id, s
 """
 
 LATE_WINDOW_REVISIONS_SQL = f"""
-WITH {_CLASSIFIED},
+WITH {CLASSIFIED_CTE},
 ot AS (SELECT sensor_id, s, count(*) AS n0 FROM classified WHERE lateness = 'on_time' GROUP BY sensor_id, s),
 lt AS (
   SELECT sensor_id, s, line_no, row_number() OVER (PARTITION BY sensor_id, s ORDER BY line_no) AS j
@@ -607,7 +607,7 @@ FROM lt LEFT JOIN ot USING (sensor_id, s)
 """
 
 RISING_LEVEL_ALARMS_SQL = f"""
-WITH {_READINGS},
+WITH {READINGS_CTE},
 p AS (SELECT *, lag(height) OVER (PARTITION BY sensor_id ORDER BY ts, line_no) AS ph FROM readings),
 st AS (SELECT sensor_id, ts, line_no FROM p WHERE ph IS NULL OR height <= trunc(ph)),
 nx AS (SELECT *, lead(ts) OVER (PARTITION BY sensor_id ORDER BY ts, line_no) AS nts FROM st)
