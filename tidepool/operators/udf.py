@@ -89,9 +89,10 @@ class Accumulator(Protocol):
     def finish(self, state: dict[str, Any]) -> dict[str, Any]: ...
 
 
-def accumulate(df: DataFrame, key: str, value: str, acc: Accumulator) -> DataFrame:
+def accumulate(df: DataFrame, key: str, value: str, acc: Accumulator, partitions: int | None = None) -> DataFrame:
     """Per ``key``, fold ``value`` with a mergeable accumulator: partial states per
-    task first, then one merge per key over at most one partial per task."""
+    task first, then one merge per key over at most one partial per task.  The
+    merge runs in ``partitions`` tasks (default: twice the parallelism)."""
     key_type = df.schema[key].dataType.simpleString()
     partial_schema = f"{key} {key_type}, {acc.state_schema}"
     state_names = StructType.fromDDL(acc.state_schema).fieldNames()
@@ -111,9 +112,11 @@ def accumulate(df: DataFrame, key: str, value: str, acc: Accumulator) -> DataFra
         return pd.DataFrame([{key: pdf[key].iloc[0], **acc.finish(state)}])
 
     result_schema = f"{key} {key_type}, {acc.result_schema}"
+    n = partitions or 2 * df.sparkSession.sparkContext.defaultParallelism
     return (
         df.select(key, value)
         .mapInPandas(partials, partial_schema)
+        .repartition(n, key)
         .groupBy(key)
         .applyInPandas(merge, result_schema)
     )
@@ -126,16 +129,38 @@ def apply_to_windows(
     size: int,
     fn: Callable[[tuple, int, int, pd.DataFrame], pd.DataFrame],
     schema: StructType | str,
+    windows_per_call: int = 64,
+    partitions: int | None = None,
 ) -> DataFrame:
-    """Call ``fn(key, window_start, window_end, contents)`` for each key and
+    """Call ``fn(key, window_start, window_end, contents)`` once for each key and
     tumbling window (``size`` ticks of ``time_col``); ``fn`` returns any number
-    of rows in ``schema``."""
+    of rows in ``schema``.
+
+    Each Python call receives up to ``windows_per_call`` consecutive windows of
+    one key and runs ``fn`` per window, which amortises the per-group transfer
+    cost; a call still holds only a bounded stretch of one key's time.
+
+    The groups are hash-partitioned into ``partitions`` tasks (default: twice
+    the cluster's parallelism).  A fixed count keeps the Python work spread
+    over every core: the shuffled data is small, and adaptive coalescing would
+    otherwise fold it into a few tasks.
+    """
     keys = list(keys)
-    framed = df.withColumn("_window_start", floor_to(time_col, size))
+    out_schema = schema if isinstance(schema, StructType) else StructType.fromDDL(schema)
+    span = size * windows_per_call
+    framed = df.withColumns(
+        {"_window_start": floor_to(time_col, size), "_span": floor_to(time_col, span)}
+    )
 
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
         key = tuple(pdf[k].iloc[0] for k in keys)
-        start = int(pdf["_window_start"].iloc[0])
-        return fn(key, start, start + size, pdf.drop(columns=["_window_start"]))
-
-    return framed.groupBy(*keys, "_window_start").applyInPandas(run, schema)
+        parts = []
+        for start, contents in pdf.groupby("_window_start", sort=True):
+            start = int(start)
+            parts.append(fn(key, start, start + size, contents.drop(columns=["_window_start", "_span"])))
+        if not parts:
+            return pd.DataFrame(columns=out_schema.fieldNames())
+        return pd.concat(parts, ignore_index=True)
+
+    n = partitions or 2 * df.sparkSession.sparkContext.defaultParallelism
+    return framed.repartition(n, *keys, "_span").groupBy(*keys, "_span").applyInPandas(run, out_schema)
