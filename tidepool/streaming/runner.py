@@ -32,7 +32,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tidepool.sources.tables import read_table_stream
 
-END_OF_STREAM_SECONDS = 253_402_300_799  # 9999-12-31 23:59:59 UTC: the end-of-input marker time
+END_OF_STREAM_SECONDS = 7_258_118_400  # 2200-01-01 00:00:00 UTC: the end-of-input marker time (within pandas range)
 
 
 def before_end(time_col: str | Column) -> Column:
@@ -45,16 +45,47 @@ def before_end(time_col: str | Column) -> Column:
     return c < F.timestamp_seconds(F.lit(END_OF_STREAM_SECONDS))
 
 
+@dataclass(frozen=True)
+class Stage:
+    """One streaming query of a multi-stage job.
+
+    A stage reads a feed (``source``) or, when ``source`` is None, the Parquet
+    output of the previous stage as a stream (``input_schema``).  ``mode``:
+
+    * ``append`` / ``update`` - as for single-stage jobs;
+    * ``arrival`` - ``transform`` runs on each micro-batch as a static DataFrame
+      with the largest event time of all earlier micro-batches (see
+      :func:`tidepool.streaming.progress.arrival_batch_writer`); its rows are
+      appended for the next stage, which removes rows a replayed batch wrote
+      twice.
+    """
+
+    name: str
+    transform: Callable[..., DataFrame]
+    source: str | None = None
+    input_schema: str | None = None
+    mode: str = "append"
+    order_col: str | None = None
+    time_col: str | None = None
+    prepare: Callable[[DataFrame], DataFrame] | None = None
+    one_file_per_trigger: bool = True
+
+
 @dataclass(frozen=True)
 class StreamJob:
-    """A streaming analysis: feed, transform, output mode and result keys."""
+    """A streaming analysis: feed, transform, output mode and result keys.
+
+    Multi-stage jobs list their ``stages``; the last stage's output is the result.
+    """
 
     name: str
     source: str
-    transform: Callable[[DataFrame], DataFrame]
+    transform: Callable[[DataFrame], DataFrame] | None = None
     mode: str = "append"
     keys: tuple[str, ...] = ()
     sides: Mapping[str, Callable[[DataFrame], DataFrame]] = field(default_factory=dict)
+    stages: tuple[Stage, ...] = ()
+    side_stages: Mapping[str, Stage] = field(default_factory=dict)
 
 
 def _emission_writer(path: str) -> Callable[[DataFrame, int], None]:
@@ -64,6 +95,78 @@ def _emission_writer(path: str) -> Callable[[DataFrame, int], None]:
     return write
 
 
+def _writer(stream: DataFrame, query_name: str, mode: str, out_path: str, checkpoint: str, available_now: bool):
+    writer = stream.writeStream.queryName(query_name).option("checkpointLocation", checkpoint)
+    if mode == "append":
+        writer = writer.outputMode("append").format("parquet").option("path", out_path)
+    else:
+        writer = writer.outputMode("update").foreachBatch(_emission_writer(out_path))
+    return writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="5 seconds")
+
+
+def _stage_input(
+    spark: SparkSession, stage: Stage, landing_dir: str, previous_out: str | None, max_files: int | None
+) -> DataFrame:
+    files = max_files if stage.one_file_per_trigger else None
+    if stage.source is not None:
+        return read_table_stream(spark, landing_dir, stage.source, files)
+    reader = spark.readStream.schema(stage.input_schema)
+    if files:
+        reader = reader.option("maxFilesPerTrigger", files)
+    return reader.parquet(previous_out)
+
+
+def start_stages(
+    spark: SparkSession,
+    job: StreamJob,
+    landing_dir: str,
+    output_dir: str,
+    checkpoint_dir: str,
+    max_files_per_trigger: int | None = None,
+    available_now: bool = True,
+) -> list[StreamingQuery]:
+    """Start every stage in order; with ``available_now`` each stage drains its
+    input before the next one starts, so a later stage sees all earlier output."""
+    from tidepool.streaming.progress import arrival_batch_writer
+
+    queries = []
+    previous = None
+    stages = [(s, f"{output_dir}/stage_{s.name}") for s in job.stages]
+    stages[-1] = (stages[-1][0], f"{output_dir}/result")
+    for stage, out_path in stages:
+        source = _stage_input(spark, stage, landing_dir, previous, max_files_per_trigger)
+        ckpt = f"{checkpoint_dir}/{stage.name}"
+        if stage.mode == "arrival":
+            writer = (
+                source.writeStream.queryName(f"{job.name}_{stage.name}")
+                .option("checkpointLocation", ckpt)
+                .foreachBatch(
+                    arrival_batch_writer(
+                        stage.prepare, stage.transform, stage.order_col, stage.time_col, out_path, f"{ckpt}_progress"
+                    )
+                )
+            )
+            writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="5 seconds")
+        else:
+            writer = _writer(
+                stage.transform(source), f"{job.name}_{stage.name}", stage.mode, out_path, ckpt, available_now
+            )
+        query = writer.start()
+        if available_now:
+            query.awaitTermination()
+            if query.exception() is not None:
+                raise query.exception()
+        queries.append(query)
+        previous = out_path
+    for side, stage in job.side_stages.items():
+        source = _stage_input(spark, stage, landing_dir, f"{output_dir}/stage_{job.stages[0].name}", None)
+        query = _writer(stage.transform(source), f"{job.name}_{side}", "append", f"{output_dir}/{side}", f"{checkpoint_dir}/{side}", available_now).start()
+        if available_now:
+            query.awaitTermination()
+        queries.append(query)
+    return queries
+
+
 def start(
     spark: SparkSession,
     job: StreamJob,
@@ -74,20 +177,16 @@ def start(
     available_now: bool = True,
 ) -> list[StreamingQuery]:
     """Start the job's result query and one query per side output."""
+    if job.stages:
+        return start_stages(spark, job, landing_dir, output_dir, checkpoint_dir, max_files_per_trigger, available_now)
     queries = []
     outputs = {"result": job.transform, **job.sides}
     for name, transform in outputs.items():
         stream = transform(read_table_stream(spark, landing_dir, job.source, max_files_per_trigger))
         mode = job.mode if name == "result" else "append"
-        writer = stream.writeStream.queryName(f"{job.name}_{name}").option(
-            "checkpointLocation", f"{checkpoint_dir}/{name}"
+        queries.append(
+            _writer(stream, f"{job.name}_{name}", mode, f"{output_dir}/{name}", f"{checkpoint_dir}/{name}", available_now).start()
         )
-        if mode == "append":
-            writer = writer.outputMode("append").format("parquet").option("path", f"{output_dir}/{name}")
-        else:
-            writer = writer.outputMode("update").foreachBatch(_emission_writer(f"{output_dir}/{name}"))
-        writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="5 seconds")
-        queries.append(writer.start())
     return queries
 
 
@@ -109,7 +208,8 @@ def run_available(
 def read_output(spark: SparkSession, job: StreamJob, output_dir: str, name: str = "result") -> DataFrame:
     """The job's table: committed rows (append), or the latest emission per key (update)."""
     table = spark.read.parquet(f"{output_dir}/{name}")
-    if job.mode == "append" or name != "result":
+    mode = job.stages[-1].mode if job.stages else job.mode
+    if mode == "append" or name != "result":
         return table
     values = [c for c in table.columns if c not in (*job.keys, "_batch_id")]
     latest = table.groupBy(*job.keys).agg(F.max_by(F.struct(*values), "_batch_id").alias("_v"))
