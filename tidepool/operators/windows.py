@@ -60,10 +60,11 @@ def range_counts(
     step: int,
     count_col: str = "count",
     point_col: str = "window_end",
+    weight: str | None = None,
 ) -> DataFrame:
     """For every grid point (multiples of ``step``), count the rows whose closed
     range ``[lo, hi]`` holds it, per key; only points with a positive count are
-    returned.
+    returned.  With ``weight``, each row counts as its weight (pre-counted panes).
 
     The work is bounded by the number of distinct ranges per key, not by rows:
     rows are first counted per distinct range (a partial aggregate that also
@@ -71,7 +72,8 @@ def range_counts(
     running sum of the boundary events per key is expanded into grid points.
     """
     keys = list(keys)
-    panes = ranges.groupBy(*keys, lo, hi).agg(F.count(F.lit(1)).alias("_n"))
+    amount = F.sum(weight) if weight else F.count(F.lit(1))
+    panes = ranges.groupBy(*keys, lo, hi).agg(amount.alias("_n"))
     events = panes.select(
         *keys,
         F.explode(

@@ -53,6 +53,9 @@ class Stage:
     output of the previous stage as a stream (``input_schema``).  ``mode``:
 
     * ``append`` / ``update`` - as for single-stage jobs;
+    * ``foreach`` - ``transform(previous_output, out_path, progress_path)``
+      returns a ``foreachBatch`` function that appends emissions (with
+      ``_batch_id``) to ``out_path``;
     * ``arrival`` - ``transform`` runs on each micro-batch as a static DataFrame
       with the largest event time of all earlier micro-batches (see
       :func:`tidepool.streaming.progress.arrival_batch_writer`); its rows are
@@ -136,7 +139,14 @@ def start_stages(
     for stage, out_path in stages:
         source = _stage_input(spark, stage, landing_dir, previous, max_files_per_trigger)
         ckpt = f"{checkpoint_dir}/{stage.name}"
-        if stage.mode == "arrival":
+        if stage.mode == "foreach":
+            writer = (
+                source.writeStream.queryName(f"{job.name}_{stage.name}")
+                .option("checkpointLocation", ckpt)
+                .foreachBatch(stage.transform(previous, out_path, f"{ckpt}_progress"))
+            )
+            writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="5 seconds")
+        elif stage.mode == "arrival":
             writer = (
                 source.writeStream.queryName(f"{job.name}_{stage.name}")
                 .option("checkpointLocation", ckpt)
@@ -211,6 +221,8 @@ def read_output(spark: SparkSession, job: StreamJob, output_dir: str, name: str
     mode = job.stages[-1].mode if job.stages else job.mode
     if mode == "append" or name != "result":
         return table
+    if mode not in ("update", "foreach"):
+        return table
     values = [c for c in table.columns if c not in (*job.keys, "_batch_id")]
     latest = table.groupBy(*job.keys).agg(F.max_by(F.struct(*values), "_batch_id").alias("_v"))
     return latest.select(*job.keys, *[F.col(f"_v.{c}").alias(c) for c in values])
