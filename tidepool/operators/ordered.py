@@ -13,10 +13,12 @@ the order given by expressions that never decrease along it, for example
 2. across blocks, a window over the per-(key, block) summary table, which has
    one row per non-empty block rather than one per input row.
 
-The summary is joined back on (key, block).  The big side is already
-hash-partitioned on those columns by step 1, so it is not shuffled again; the
-summary side is small and Adaptive Query Execution broadcasts it at run time
-when its measured size allows.
+The summary needs only the key, block and value columns: Catalyst prunes its
+branch to those, aggregates partially before its shuffle (one row per block per
+task) and then runs the cross-block window on one row per block.  It is joined
+back on (key, block): the big side keeps the (key, block) partitioning of
+step 1, and the summary side is small, so Adaptive Query Execution broadcasts
+it when its measured size allows and otherwise shuffles only the summary.
 
 Keys must not be null (they are join keys).  Order columns are ascending and,
 for row numbers and neighbours, must be unique within a key.
@@ -33,8 +35,10 @@ DEFAULT_BLOCK = 1 << 16
 
 
 def block_of(order_col: str, width: int = DEFAULT_BLOCK) -> Column:
-    """Block number of an integer order column: ``floor(order / width)``."""
-    return F.floor(F.col(order_col) / F.lit(width)).cast("long")
+    """Block of an integer order column, identified by its first value
+    (``order - pmod(order, width)``; exact integer arithmetic)."""
+    c = F.col(order_col)
+    return c - F.pmod(c, F.lit(width))
 
 
 def _with_blocks(df: DataFrame, blocks: Sequence[Column]) -> tuple[DataFrame, list[str]]:
@@ -64,7 +68,7 @@ def running_aggregate(
     within_w = Window.partitionBy(*keys, *bcols).orderBy(*order).rowsBetween(Window.unboundedPreceding, end)
     rows = base.withColumn("__within", agg("__v").over(within_w))
 
-    summary = base.groupBy(*keys, *bcols).agg(agg("__v").alias("__blk_total"))
+    summary = rows.groupBy(*keys, *bcols).agg(agg("__v").alias("__blk_total"))
     before_w = Window.partitionBy(*keys).orderBy(*bcols).rowsBetween(Window.unboundedPreceding, -1)
     summary = summary.select(*keys, *bcols, agg("__blk_total").over(before_w).alias("__before"))
 
@@ -106,7 +110,7 @@ def neighbour(
     rows = base.withColumn("__near", shift("__rec").over(within_w))
 
     edge = (F.max if previous else F.min)("__rec")
-    summary = base.groupBy(*keys, *bcols).agg(edge.alias("__edge"))
+    summary = rows.groupBy(*keys, *bcols).agg(edge.alias("__edge"))
     across_w = Window.partitionBy(*keys).orderBy(*bcols)
     summary = summary.select(*keys, *bcols, shift("__edge").over(across_w).alias("__adjacent"))
 
