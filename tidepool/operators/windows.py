@@ -85,8 +85,12 @@ def range_counts(
     ).select(*keys, F.col("_e.at").alias("_at"), F.col("_e.d").alias("_d"))
     if keys:
         # One shuffle by key serves both the merge of coincident events and
-        # the running sum below; a key holds at most two events per pane.
-        events = events.repartition(*keys)
+        # the running sum below; a key holds at most two events per pane.  The
+        # shuffled data is small but the window rows generated after it are
+        # many, so the partition count is pinned to the session's setting
+        # rather than left to adaptive coalescing.
+        partitions = int(ranges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        events = events.repartition(partitions, *keys)
     points = events.groupBy(*keys, "_at").agg(F.sum("_d").alias("_d"))
     w = Window.partitionBy(*keys).orderBy("_at")
     levels = points.select(
