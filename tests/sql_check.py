@@ -1,4 +1,4 @@
-"""Compare a Spark result with reference SQL run by DuckDB over the same tables.
+"""Compare a Spark result with expected-result SQL run by DuckDB over the same tables.
 
 The Spark result is written to a scratch Parquet folder and compared inside
 DuckDB as bags of rows (``EXCEPT ALL`` both ways), by column name, with
@@ -53,7 +53,7 @@ def _projection(schema, digits: int) -> str:
 
 def assert_matches_sql(df, source_dir: str, sql: str, digits: int = 6) -> int:
     """Assert the DataFrame holds the same bag of rows as the SQL; returns the row count."""
-    scratch = tempfile.mkdtemp(prefix="tidepool-oracle-")
+    scratch = tempfile.mkdtemp(prefix="tidepool-sqlcheck-")
     df.write.parquet(f"{scratch}/got")
     con = connect(source_dir)
     con.execute(f"CREATE VIEW got AS SELECT * FROM read_parquet('{scratch}/got/*.parquet')")

@@ -5,7 +5,7 @@ from __future__ import annotations
 import json
 import os
 
-from tests.oracle import assert_matches_sql, duck_rows
+from tests.sql_check import assert_matches_sql, duck_rows
 from tidepool.plans import custom, delivery, landing
 from tidepool.sources.tables import read_table
 

@@ -1,11 +1,11 @@
-"""Sensor analyses: reference SQL agreement and hand-worked edge cases."""
+"""Sensor analyses: expected-result SQL agreement and hand-worked edge cases."""
 
 from __future__ import annotations
 
 import pytest
 from pyspark.sql import Row
 
-from tests.oracle import assert_matches_sql
+from tests.sql_check import assert_matches_sql
 from tidepool.plans import sensors
 from tidepool.sources.schemas import SENSOR_FEED
 from tidepool.sources.tables import read_table
@@ -36,7 +36,7 @@ CASES = [
 
 @pytest.mark.parametrize("transform,sql", CASES, ids=[c[0].__name__ for c in CASES])
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-def test_matches_reference_sql(spark, data_root, folder, transform, sql):
+def test_matches_expected_sql(spark, data_root, folder, transform, sql):
     source = f"{data_root}/{folder}"
     lines = read_table(spark, source, "sensor_feed")
     assert assert_matches_sql(transform(lines), source, sql) > 0

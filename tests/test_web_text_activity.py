@@ -1,11 +1,11 @@
-"""Access-log, text and activity analyses: reference SQL agreement and edge cases."""
+"""Access-log, text and activity analyses: expected-result SQL agreement and edge cases."""
 
 from __future__ import annotations
 
 import pytest
 from pyspark.sql import Row
 
-from tests.oracle import assert_matches_sql
+from tests.sql_check import assert_matches_sql
 from tidepool.plans import activity, text, web
 from tidepool.sources.schemas import ACCESS_LOG, TEXT_LINES
 from tidepool.sources.tables import read_table
@@ -24,7 +24,7 @@ CASES = [
 
 @pytest.mark.parametrize("table,transform,sql", CASES, ids=[c[1].__name__ for c in CASES])
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-def test_matches_reference_sql(spark, data_root, folder, table, transform, sql):
+def test_matches_expected_sql(spark, data_root, folder, table, transform, sql):
     source = f"{data_root}/{folder}"
     assert assert_matches_sql(transform(read_table(spark, source, table)), source, sql) > 0
 

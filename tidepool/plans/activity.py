@@ -67,7 +67,7 @@ def union_all_job(spark: SparkSession, source_dir: str, results_dir: str | None
     return publish(spark, "union_all", {"result": result}, results_dir)
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- expected-result SQL
 
 CHANNEL_ACTIVITY_SQL = """
 WITH spans AS (

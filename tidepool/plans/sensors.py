@@ -424,7 +424,7 @@ def rising_level_alarms_job(spark, source_dir, results_dir=None):
     return _run(spark, source_dir, "rising_level_alarms", rising_level_alarms, results_dir)
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- expected-result SQL
 
 READINGS_CTE = """
 parsed AS (

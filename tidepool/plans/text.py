@@ -70,7 +70,7 @@ def running_word_count_job(spark: SparkSession, source_dir: str, results_dir: st
     return publish(spark, "running_word_count", {"result": running_word_count(_lines(spark, source_dir))}, results_dir)
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- expected-result SQL
 
 _TOKENS = r"""
 tokens AS (

@@ -66,7 +66,7 @@ def hot_urls_job(spark: SparkSession, source_dir: str, results_dir: str | None =
     return publish_all(spark, "hot_urls", outputs, results_dir)["result"]
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- expected-result SQL
 
 _REQUESTS = r"""
 parts AS (SELECT line_no, line, string_split(line, ' ') AS p FROM access_log),
