@@ -1,0 +1,35 @@
+"""Top-N per window on streams without holding every key of a window in state.
+
+A windowed count in append mode emits each (window, key) count once, when the
+window closes, and all counts of one window in the same micro-batch (a file
+sink commits a micro-batch's files together).  The ranking stage therefore
+ranks each micro-batch's windows on their own, as a static DataFrame with the
+batch top-N operator, and keeps no state at all.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tidepool.operators.ranking import top_n
+
+
+def ranking_writer(
+    window_col: str, order: Sequence[tuple[str, bool]], n: int, finish: Callable[[DataFrame], DataFrame]
+) -> Callable[[str | None, str, str], Callable[[DataFrame, int], None]]:
+    """A stage factory: ``(previous_output, out_path, progress_path)`` -> the
+    ``foreachBatch`` function ranking each window's final counts by ``order``,
+    a list of (column, ascending) pairs."""
+
+    def factory(previous: str | None, out_path: str, progress_path: str) -> Callable[[DataFrame, int], None]:
+        def write(batch: DataFrame, batch_id: int) -> None:
+            columns = [F.asc(c) if ascending else F.desc(c) for c, ascending in order]
+            ranked = top_n(batch, [window_col], columns, n)
+            finish(ranked).withColumn("_batch_id", F.lit(batch_id).cast("long")).write.mode("append").parquet(out_path)
+
+        return write
+
+    return factory
