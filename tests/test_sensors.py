@@ -31,6 +31,7 @@ CASES = [
     (sensors.sensor_window_report, sensors.SENSOR_WINDOW_REPORT_SQL),
     (sensors.late_window_revisions, sensors.LATE_WINDOW_REVISIONS_SQL),
     (sensors.rising_level_alarms, sensors.RISING_LEVEL_ALARMS_SQL),
+    (sensors.sensor_gaps, sensors.SENSOR_GAP_REPORT_SQL),
 ]
 
 

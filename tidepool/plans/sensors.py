@@ -314,6 +314,27 @@ def late_window_revisions(lines: DataFrame) -> DataFrame:
     )
 
 
+# ------------------------------------------------------------------ reporting gaps
+
+SILENCE = 60  # seconds without a reading that count as a reporting gap
+
+
+def sensor_gaps(lines: DataFrame, min_gap: int = SILENCE) -> DataFrame:
+    """Reporting gaps: per sensor, consecutive readings (in event time) more than
+    ``min_gap`` seconds apart.  Readings are first reduced to distinct
+    (sensor, second) pairs, so the ordered step sees one row per second.
+    ``sensor_id, gap_start, gap_end, gap_seconds``."""
+    seconds = readings(lines).select("sensor_id", "ts").distinct()
+    with_next = neighbour(seconds, ["sensor_id"], ["ts"], [floor_to("ts", 3600)], [], out="_next", direction="next")
+    gaps = with_next.where(F.col("_next").isNotNull() & (F.col("_next.ts") - F.col("ts") > min_gap))
+    return gaps.select(
+        "sensor_id",
+        seconds_ts("ts").alias("gap_start"),
+        seconds_ts("_next.ts").alias("gap_end"),
+        (F.col("_next.ts") - F.col("ts")).alias("gap_seconds"),
+    )
+
+
 # ---------------------------------------------------------------- level alarms
 
 
@@ -420,6 +441,10 @@ def sensor_window_report_job(spark, source_dir, results_dir=None):
     return _run(spark, source_dir, "sensor_window_report", sensor_window_report, results_dir, too_late=too_late_readings)
 
 
+def sensor_gap_report_job(spark, source_dir, results_dir=None):
+    return _run(spark, source_dir, "sensor_gap_report", sensor_gaps, results_dir)
+
+
 def rising_level_alarms_job(spark, source_dir, results_dir=None):
     return _run(spark, source_dir, "rising_level_alarms", rising_level_alarms, results_dir)
 
@@ -614,3 +639,12 @@ nx AS (SELECT *, lead(ts) OVER (PARTITION BY sensor_id ORDER BY ts, line_no) AS
 SELECT sensor_id, make_timestamp(ts * 1000000) AS run_start, make_timestamp((ts + 5) * 1000000) AS alarm_ts
 FROM nx WHERE nts IS NULL OR nts > ts + 5
 """
+
+SENSOR_GAP_REPORT_SQL = f"""
+WITH {READINGS_CTE},
+seconds AS (SELECT DISTINCT sensor_id, ts FROM readings),
+nx AS (SELECT sensor_id, ts, lead(ts) OVER (PARTITION BY sensor_id ORDER BY ts) AS nts FROM seconds)
+SELECT sensor_id, make_timestamp(ts * 1000000) AS gap_start, make_timestamp(nts * 1000000) AS gap_end,
+       nts - ts AS gap_seconds
+FROM nx WHERE nts - ts > 60
+"""
