@@ -44,14 +44,6 @@ def window_end_range(t: Column | str, size: int, slide: int) -> tuple[Column, Co
     return first_start + size, last_start + size
 
 
-def tumbling_counts(
-    df: DataFrame, keys: Sequence[str], time_col: str, size: int, count_col: str = "count"
-) -> DataFrame:
-    """Rows per key and tumbling window; returns ``keys, window_start, count``."""
-    start = floor_to(time_col, size)
-    return df.groupBy(*keys, start.alias("window_start")).agg(F.count(F.lit(1)).alias(count_col))
-
-
 def range_counts(
     ranges: DataFrame,
     keys: Sequence[str],

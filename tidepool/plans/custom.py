@@ -48,6 +48,8 @@ FROM user_behavior
 # ------------------------------------------------------- function with a lifecycle
 
 _INTEGER = re.compile(r"\s*[+-]?[0-9]{1,18}\s*")
+# A decimal as a cast to double accepts it (digits, point, exponent, NaN/Infinity); no "_".
+_DECIMAL = re.compile(r"\s*[+-]?(([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?|nan|inf|infinity)\s*", re.IGNORECASE)
 EPOCH = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)  # aware, so Spark never reads it in the session zone
 READING_SCHEMA = "line_no long, received_at timestamp, sensor_id string, event_time timestamp, height double"
 
@@ -72,24 +74,31 @@ class SensorLineParser:
         self.lines += 1
         line = row["line"] or ""
         parts = line.split(",") if "," in line else line.split(" ")
-        ok = len(parts) >= 3 and parts[0] != "" and _INTEGER.fullmatch(parts[1])
-        height = None
-        if ok:
-            try:
-                height = float(parts[2].strip())
-            except ValueError:
-                ok = False
-        if not ok or "_" in parts[2]:
+        reading = self._reading(parts)
+        if reading is None:
             self.rejected += 1
             return None
+        sensor, seconds, height = reading
         return {
             "line_no": row["line_no"],
             "received_at": row["received_at"],
-            "sensor_id": parts[0],
-            "event_time": EPOCH + dt.timedelta(seconds=int(parts[1])),
+            "sensor_id": sensor,
+            "event_time": EPOCH + dt.timedelta(seconds=seconds),
             "height": height,
         }
 
+    @staticmethod
+    def _reading(parts: list[str]) -> tuple[str, int, float] | None:
+        """(id, whole seconds, height), or None when the fields do not parse."""
+        if len(parts) < 3 or parts[0] == "" or not _INTEGER.fullmatch(parts[1]):
+            return None
+        if not _DECIMAL.fullmatch(parts[2]):
+            return None
+        try:
+            return parts[0], int(parts[1]), float(parts[2])
+        except ValueError:
+            return None
+
     def close(self) -> None:
         self.opened = False
 

@@ -30,6 +30,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tidepool.config import checkpoint_root, new_run_id, results_root
 from tidepool.sources.tables import read_table_stream
 
 END_OF_STREAM_SECONDS = 7_258_118_400  # 2200-01-01 00:00:00 UTC: the end-of-input marker time (within pandas range)
@@ -91,6 +92,17 @@ class StreamJob:
     side_stages: Mapping[str, Stage] = field(default_factory=dict)
 
 
+def locations(spark: SparkSession, job: StreamJob, results_dir: str | None = None) -> tuple[str, str]:
+    """Output and checkpoint folders for a new deployment of ``job``: results
+    under the warehouse (or ``results_dir``), state under ``spark.checkpoint.dir``.
+    Keep and reuse both to resume the same deployment."""
+    run = new_run_id()
+    return (
+        f"{results_root(spark, results_dir)}/{job.name}/{run}",
+        f"{checkpoint_root(spark)}/{job.name}/{run}",
+    )
+
+
 def _emission_writer(path: str) -> Callable[[DataFrame, int], None]:
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.withColumn("_batch_id", F.lit(batch_id).cast("long")).write.mode("append").parquet(path)
