@@ -140,3 +140,27 @@ def test_messages_all_delivered(spark, data_root, tmp_path, results_dir):
     with open(log) as f:
         sent = sorted(json.loads(line)[1] for line in f)
     assert sent == sorted(r[0] for r in duck_rows(source, "SELECT line FROM text_lines"))
+
+
+def test_topic_messages_parse_like_lines(spark, data_root):
+    from pyspark.sql import functions as F
+
+    from tidepool.sources.messages import parse_sensor_messages
+
+    source = f"{data_root}/odd"
+    lines = read_table(spark, source, "sensor_feed")
+    # Topic records shaped like a Kafka source's rows, made up from the sensor lines.
+    messages = lines.select(
+        F.lit(None).cast("binary").alias("key"),
+        F.encode("line", "UTF-8").alias("value"),
+        F.lit("sensor").alias("topic"),
+        F.lit(0).alias("partition"),
+        F.col("line_no").alias("offset"),
+        F.col("received_at").alias("timestamp"),
+    )
+    parsed = parse_sensor_messages(messages).where("accepted").select(
+        F.col("offset").alias("line_no"), "received_at", "sensor_id", F.timestamp_seconds("ts").alias("event_time"), "height"
+    )
+    from tidepool.plans.sensors import INGEST_SENSOR_LINES_SQL
+
+    assert_matches_sql(parsed, source, INGEST_SENSOR_LINES_SQL)

@@ -19,6 +19,7 @@ CASES = [
     ("text_lines", text.word_count, text.WORD_COUNT_SQL),
     ("text_lines", text.running_word_count, text.RUNNING_WORD_COUNT_SQL),
     ("marketing_events", activity.channel_activity, activity.CHANNEL_ACTIVITY_SQL),
+    ("marketing_events", activity.channel_conversion, activity.CHANNEL_CONVERSION_SQL),
 ]
 
 

@@ -1,7 +1,7 @@
 """Marketing and cross-feed activity.
 
 Promotion events per channel and behaviour in 1-minute windows sliding every
-5 s; ad clicks and promotion events merged into one activity table, each feed
+5 s; installs per click per channel and hour; ad clicks and promotion events merged into one activity table, each feed
 mapped by its own rule; and user activity times unioned from three feeds.
 """
 
@@ -10,13 +10,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidepool.functions.time import millis_ts, seconds_ts
+from tidepool.functions.time import floor_to, millis_ts, seconds_ts
 from tidepool.operators.routing import co_map, union_all
 from tidepool.operators.windows import sliding_window_counts
 from tidepool.sinks.tables import publish
 from tidepool.sources.tables import read_table
 
 MINUTE_MS = 60_000
+HOUR_MS = 3_600_000
 FIVE_SECONDS_MS = 5_000
 
 
@@ -33,6 +34,24 @@ def channel_activity(events: DataFrame, size_ms: int = MINUTE_MS, slide_ms: int
     )
 
 
+def channel_conversion(events: DataFrame) -> DataFrame:
+    """Per promotion channel (null = untracked, its own group) and hour: clicks,
+    installs, and installs per click (null when the hour has no clicks).
+    Behaviours are compared exactly, so lower-case variants count as neither."""
+    hourly = events.groupBy("channel", floor_to("ts_ms", HOUR_MS).alias("_start")).agg(
+        F.count(F.when(F.col("behavior") == "CLICK", 1)).alias("clicks"),
+        F.count(F.when(F.col("behavior") == "INSTALL", 1)).alias("installs"),
+    )
+    return hourly.select(
+        "channel",
+        millis_ts("_start").alias("window_start"),
+        millis_ts(F.col("_start") + HOUR_MS).alias("window_end"),
+        "clicks",
+        "installs",
+        F.when(F.col("clicks") > 0, F.col("installs") / F.col("clicks")).alias("installs_per_click"),
+    )
+
+
 def merged_activity(clicks: DataFrame, marketing: DataFrame) -> DataFrame:
     """Ad clicks (seconds) and promotion events (milliseconds) as one bag of
     ``source, user_id, event_time`` rows."""
@@ -57,6 +76,11 @@ def channel_activity_job(spark: SparkSession, source_dir: str, results_dir: str
     return publish(spark, "channel_activity", {"result": channel_activity(events)}, results_dir)
 
 
+def channel_conversion_job(spark: SparkSession, source_dir: str, results_dir: str | None = None) -> DataFrame:
+    events = read_table(spark, source_dir, "marketing_events")
+    return publish(spark, "channel_conversion", {"result": channel_conversion(events)}, results_dir)
+
+
 def co_map_job(spark: SparkSession, source_dir: str, results_dir: str | None = None) -> DataFrame:
     result = merged_activity(read_table(spark, source_dir, "ad_click_log"), read_table(spark, source_dir, "marketing_events"))
     return publish(spark, "co_map", {"result": result}, results_dir)
@@ -91,3 +115,13 @@ SELECT user_id, ts FROM user_behavior
 UNION ALL SELECT user_id, ts FROM ad_click_log
 UNION ALL SELECT user_id, ts FROM login_log
 """
+
+CHANNEL_CONVERSION_SQL = """
+SELECT channel, make_timestamp(s * 1000) AS window_start, make_timestamp((s + 3600000) * 1000) AS window_end,
+       count(*) FILTER (WHERE behavior = 'CLICK') AS clicks, count(*) FILTER (WHERE behavior = 'INSTALL') AS installs,
+       CASE WHEN count(*) FILTER (WHERE behavior = 'CLICK') > 0
+            THEN count(*) FILTER (WHERE behavior = 'INSTALL') / count(*) FILTER (WHERE behavior = 'CLICK') END
+       AS installs_per_click
+FROM (SELECT *, ts_ms - ((ts_ms % 3600000) + 3600000) % 3600000 AS s FROM marketing_events)
+GROUP BY channel, s
+"""
