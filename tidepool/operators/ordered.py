@@ -32,6 +32,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 DEFAULT_BLOCK = 1 << 16
+SUMMARY_SPAN = 1 << 32  # order values per block of blocks, for global (keyless) prefixes
 
 
 def block_of(order_col: str, width: int = DEFAULT_BLOCK) -> Column:
@@ -55,11 +56,14 @@ def running_aggregate(
     out: str,
     how: str = "sum",
     inclusive: bool = True,
+    _levels: int = 2,
 ) -> DataFrame:
     """Running ``sum`` or ``max`` of ``value`` per key along ``order``.
 
     ``inclusive`` includes the current row; otherwise only rows strictly before
-    it (a ``max`` over no rows is null; a ``sum`` is 0).
+    it (a ``max`` over no rows is null; a ``sum`` is 0).  Without keys (one
+    global order over a single block column), the prefix over block totals is
+    computed the same way one level up.
     """
     keys = list(keys)
     agg = {"sum": F.sum, "max": F.max}[how]
@@ -69,8 +73,18 @@ def running_aggregate(
     rows = base.withColumn("__within", agg("__v").over(within_w))
 
     summary = rows.groupBy(*keys, *bcols).agg(agg("__v").alias("__blk_total"))
-    before_w = Window.partitionBy(*keys).orderBy(*bcols).rowsBetween(Window.unboundedPreceding, -1)
-    summary = summary.select(*keys, *bcols, agg("__blk_total").over(before_w).alias("__before"))
+    if keys or len(bcols) != 1 or _levels <= 1:
+        before_w = Window.partitionBy(*keys).orderBy(*bcols).rowsBetween(Window.unboundedPreceding, -1)
+        summary = summary.select(*keys, *bcols, agg("__blk_total").over(before_w).alias("__before"))
+    else:
+        # A global order (no key): the prefix over block totals is itself split
+        # into blocks of blocks, so no single task sees more than a sliver of it.
+        outer = summary.select(F.col(bcols[0]).alias("_outer_block"), "__blk_total")
+        coarse = F.col("_outer_block") - F.pmod(F.col("_outer_block"), F.lit(SUMMARY_SPAN))
+        prefixed = running_aggregate(
+            outer, [], ["_outer_block"], [coarse], F.col("__blk_total"), "_outer_before", how, False, _levels - 1
+        )
+        summary = prefixed.select(F.col("_outer_block").alias(bcols[0]), F.col("_outer_before").alias("__before"))
 
     joined = rows.join(summary, on=[*keys, *bcols], how="inner")
     if how == "sum":
