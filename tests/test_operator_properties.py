@@ -75,3 +75,24 @@ def test_sliding_counts_sum_to_rows_times_windows(spark):
     df = spark.range(0, 500).select((F.col("id") % 7).alias("k"), (F.col("id") * 37 % 1000).alias("t"))
     total = sliding_window_counts(df, ["k"], "t", 60, 5).agg(F.sum("count")).collect()[0][0]
     assert total == 500 * 12
+
+
+@SETTINGS
+@given(times=st.lists(st.integers(0, 60), min_size=1, max_size=40))
+def test_lateness_classes_follow_the_arrival_watermark(spark, times):
+    import datetime as dt
+
+    from tidepool.plans.sensors import lateness_per_event
+    from tidepool.sources.schemas import SENSOR_FEED
+
+    # Readings made up for the test: one sensor, arriving in list order.
+    base = 1_775_433_600
+    rows = [(i, dt.datetime(2026, 4, 6), f"s,{base + t},1") for i, t in enumerate(times)]
+    got = {r["line_no"]: r["lateness"] for r in lateness_per_event(spark.createDataFrame(rows, SENSOR_FEED)).collect()}
+    want, best = {}, None
+    for i, t in enumerate(times):
+        end = (t // 5) * 5 + 5
+        w = None if best is None else best - 3
+        want[i] = "on_time" if w is None or w < end else ("late" if w < end + 2 else "too_late")
+        best = t if best is None else max(best, t)
+    assert got == want
