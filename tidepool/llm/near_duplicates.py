@@ -175,11 +175,14 @@ def _rare_shingle_pairs(docs: DataFrame, members: DataFrame, shingle: int, perce
         .withColumn("place", F.row_number().over(order))
         .join(members, "node")
         .where((F.col("place") <= reach) & (F.col("found_in") > 1))
-        .select("word", "node", "size", "component")
+        .select("word", "node", "size", "component", "place")
     )
     rare = materialize(rare, "rare-shingles")
-    other = rare.select("word", *[F.col(c).alias(f"other_{c}") for c in ("node", "size", "component")])
-    meet = (F.col("component") < F.col("other_component")) & _alike_in_size("size", "other_size", percent)
+    other = rare.select("word", *[F.col(c).alias(f"other_{c}") for c in ("node", "size", "component", "place")])
+    # Were this the rarest common shingle, would enough shingles follow it in both sets?
+    follow = F.least(F.col("size") - F.col("place"), F.col("other_size") - F.col("other_place")) + 1
+    enough = follow * (100 + percent) >= (F.col("size") + F.col("other_size")) * percent
+    meet = (F.col("component") < F.col("other_component")) & _alike_in_size("size", "other_size", percent) & enough
     return rare.join(other, "word").where(meet).select(*_ordered_pair("node", "other_node"))
 
 

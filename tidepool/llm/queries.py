@@ -9,10 +9,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tidepool.llm.contamination import find_contamination
 from tidepool.llm.language import fit_languages, language_of
+from tidepool.llm.licenses import scan_licenses
 from tidepool.llm.mixture import mix_sources
 from tidepool.llm.near_duplicates import near_duplicates
 from tidepool.llm.tables import fold_of, read_table
 from tidepool.llm.toxicity import TOXIC, fit_toxicity, toxicity_score
+from tidepool.llm.urls import judge_urls, learn_words
 
 
 def document_groups(spark: SparkSession, folder: str) -> DataFrame:
@@ -44,3 +46,24 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
 def source_mixture(spark: SparkSession, folder: str) -> DataFrame:
     """Words that a weighted mix of all sources takes from every document."""
     return mix_sources(read_table(spark, folder, "documents")).drop("source")
+
+
+def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
+    """Licence notices of every document."""
+    return scan_licenses(read_table(spark, folder, "documents"))
+
+
+#: Rules for the pages' hosts: verdict, and host with the beginning of the path.
+URL_RULES = (
+    ("allow", "org/"),
+    ("block", "example.org/es/"),
+    ("block", "example.org/en/1"),
+    ("allow", "com/fr/"),
+    ("block", "com/de/"),
+)
+
+
+def page_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each page's URL is allowed; names are split with the words of the pages."""
+    pages = read_table(spark, folder, "pages")
+    return judge_urls(pages, URL_RULES, learn_words(pages, "html"))

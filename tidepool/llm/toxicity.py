@@ -32,6 +32,7 @@ SUBSTITUTES = {"0": "o", "1": "i", "l": "i", "|": "i", "3": "e", "4": "a", "@":
 LOOKALIKES = dict(zip("авекмнорстухѕіјԁαβεηικνορτυχω", "abekmhopctyxsijdabenikvoptuxw"))
 
 PREFIXES = range(4, 9)
+LEAST_EVIDENCE = 8.0
 TOXIC = 0.3  # a document counts as toxic from this score on
 
 
@@ -115,7 +116,7 @@ def fit_toxicity(
 
     At most ``max_rows`` labelled documents, drawn by a hash of their ids, are read. An entry
     is the shortest word beginning, or a whole word, that toxic texts hold at least eight
-    times as often as clean ones; the heaviest ``max_terms`` stay.
+    times as often as clean ones, too often for chance; the heaviest ``max_terms`` stay.
     """
     drawn = labelled.where("toxic is not null and doc_id is not null").select("doc_id", F.col("toxic").cast("int"))
     drawn = materialize(drawn.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows), "labelled")
@@ -128,10 +129,15 @@ def fit_toxicity(
 
     counts = texts.repartition(F.xxhash64("text")).mapInPandas(_term_counts, "term string, toxic long, clean long")
     weight = F.log((F.col("toxic") + 0.5) / (bad + 1)) - F.log((F.col("clean") + 0.5) / (good + 1))
+    # How far the toxic texts' share among those with the term is from chance: by Chernoff's
+    # bound, chance alone gets there with a probability of exp(-evidence).
+    toxic, clean, share = F.col("toxic"), F.col("clean"), bad / (bad + good)
+    seen = toxic + clean
+    evidence = toxic * F.log((toxic + 1e-9) / (seen * share)) + clean * F.log((clean + 1e-9) / (seen * (1 - share)))
     terms = (
         counts.groupBy("term")
         .agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
-        .where(F.col("toxic") >= max(3, bad // 200))
+        .where(evidence >= LEAST_EVIDENCE)
         .select("term", weight.alias("weight"))
         .where(F.col("weight") >= math.log(8))
         .orderBy(F.desc("weight"), "term")
