@@ -6,7 +6,10 @@ import json
 import os
 
 from tests.sql_check import assert_matches_sql, duck_rows
+from pyspark.sql import functions as F
+
 from tidepool.plans import custom, delivery, landing
+from tidepool.sources.lines import parse_sensor_lines, rejected
 from tidepool.sources.tables import read_table
 
 
@@ -42,7 +45,8 @@ def test_landing_is_idempotent(spark, data_root, tmp_path):
     assert_matches_sql(first, source, landing.LAND_USER_BEHAVIOR_SQL)
     again = landing.land_user_behavior_job(spark, source, target=target)
     assert_matches_sql(again, source, landing.LAND_USER_BEHAVIOR_SQL)
-    assert any(name.startswith("event_date=") for name in os.listdir(target))
+    (only_version,) = os.listdir(f"{target}/data")  # the second run had nothing to write
+    assert any(name.startswith("event_date=") for name in os.listdir(f"{target}/data/{only_version}"))
 
 
 def test_landing_resumes_after_partial_write(spark, data_root, tmp_path):
@@ -54,6 +58,30 @@ def test_landing_resumes_after_partial_write(spark, data_root, tmp_path):
     assert_matches_sql(resumed, source, landing.LAND_USER_BEHAVIOR_SQL)
 
 
+def test_landing_takes_over_corrections_and_removals(spark, data_root, tmp_path):
+    events = read_table(spark, f"{data_root}/odd", "user_behavior")
+    target = str(tmp_path / "landed")
+    landing.land(spark, events, target)
+    first = events.agg({"seq": "min"}).first()[0]
+    changed = events.where(f"seq > {first}").withColumn("behavior", F.expr(f"if(seq = {first + 1}, 'corrected', behavior)"))
+    found = landing.land(spark, changed, target)
+    expected = landing.typed_behavior(changed)
+    assert found.exceptAll(expected).count() == expected.exceptAll(found).count() == 0
+    assert landing.land(spark, events.limit(0), target).count() == 0
+
+
+def test_sensor_lines_with_unusual_numbers(spark):
+    """The lines are made up for the test."""
+    numbers = ["NaN", "Infinity", "2.5d", "1e30", "1_0", "", "+1.5", " 2.", ".5", "-3"]
+    lines = [f"s1,100,{n}" for n in numbers] + ["s1,12345678901234,1", "s1,1.5,1", "s1, 7 ,1", "s1 8 1"]
+    table = spark.createDataFrame(list(enumerate(lines)), "line_no long, line string").selectExpr("line_no", "timestamp'2026-04-06' AS received_at", "line")
+    good = {6, 7, 8, 9, 12, 13}
+    parsed = parse_sensor_lines(table)
+    assert {r.line_no for r in parsed.where("accepted").collect()} == good
+    assert {r.line_no for r in rejected(parsed, "line_no").collect()} == set(range(len(lines))) - good
+    assert {r.line_no for r in custom.parse_with_lifecycle(table).collect()} == good
+
+
 class FakeHash:
     """A file-backed stand-in for a hash store client (made up for the test)."""
 

@@ -21,6 +21,7 @@ from tidepool.functions.hashing import bitmap_offsets_pandas
 from tidepool.operators.udf import accumulate, apply_to_windows, map_with_lifecycle, scalar
 from tidepool.plans.sensors import READINGS_CTE, INGEST_SENSOR_LINES_SQL, readings, sensor_rejects
 from tidepool.sinks.tables import publish, publish_all
+from tidepool.sources.lines import HEIGHT_TEXT, SECONDS_TEXT
 from tidepool.sources.tables import read_table
 
 # ------------------------------------------------------------------ scalar UDF
@@ -47,9 +48,8 @@ FROM user_behavior
 
 # ------------------------------------------------------- function with a lifecycle
 
-_INTEGER = re.compile(r"\s*[+-]?[0-9]{1,18}\s*")
-# A decimal as a cast to double accepts it (digits, point, exponent, NaN/Infinity); no "_".
-_DECIMAL = re.compile(r"\s*[+-]?(([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?|nan|inf|infinity)\s*", re.IGNORECASE)
+_INTEGER = re.compile(SECONDS_TEXT, re.ASCII)
+_DECIMAL = re.compile(HEIGHT_TEXT, re.ASCII)
 EPOCH = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)  # aware, so Spark never reads it in the session zone
 READING_SCHEMA = "line_no long, received_at timestamp, sensor_id string, event_time timestamp, height double"
 

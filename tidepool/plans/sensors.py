@@ -451,7 +451,7 @@ def rising_level_alarms_job(spark, source_dir, results_dir=None):
 
 # ---------------------------------------------------------------- expected-result SQL
 
-READINGS_CTE = """
+READINGS_CTE = r"""
 parsed AS (
   SELECT line_no, CAST(received_at AS TIMESTAMP) AS received_at, line,
          CASE WHEN contains(line, ',') THEN string_split(line, ',') ELSE string_split(line, ' ') END AS parts
@@ -460,8 +460,8 @@ parsed AS (
   SELECT line_no, received_at, line, parts[1] AS sensor_id, TRY_CAST(parts[2] AS BIGINT) AS ts,
          TRY_CAST(parts[3] AS DOUBLE) AS height
   FROM parsed
-  WHERE len(parts) >= 3 AND parts[1] <> '' AND TRY_CAST(parts[2] AS BIGINT) IS NOT NULL
-    AND TRY_CAST(parts[3] AS DOUBLE) IS NOT NULL
+  WHERE len(parts) >= 3 AND parts[1] <> '' AND regexp_full_match(parts[2], '\s*[+-]?[0-9]{1,11}\s*')
+    AND regexp_full_match(parts[3], '\s*[+-]?([0-9]{1,9}(\.[0-9]*)?|\.[0-9]+)\s*')
 )"""
 
 CLASSIFIED_CTE = READINGS_CTE + """,

@@ -11,6 +11,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+#: Whole seconds and decimal heights as sensors write them. The lengths keep every accepted
+#: value within the range of timestamps and of exact decimal sums.
+SECONDS_TEXT = r"\s*[+-]?[0-9]{1,11}\s*"
+HEIGHT_TEXT = r"\s*[+-]?([0-9]{1,9}(\.[0-9]*)?|\.[0-9]+)\s*"
 ACCESS_TIME_LONG = "dd/MM/yyyy:HH:mm:ss Z"  # four-digit year
 ACCESS_TIME_SHORT = "dd/MM/yy:HH:mm:ss Z"  # two-digit year, meaning 20yy
 
@@ -19,13 +23,17 @@ def _field(parts: Column, i: int) -> Column:
     return F.get(parts, F.lit(i))
 
 
+def _number(text: Column, pattern: str, kind: str) -> Column:
+    return F.when(F.rlike(text, F.lit(f"^{pattern}$")), text.try_cast(kind))
+
+
 def parse_sensor_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
     """Add ``sensor_id``, ``ts`` (epoch seconds), ``height`` and ``accepted``.
 
     A line splits on commas if it holds one, else on single spaces; fields 0-2
     are sensor id, whole-second time and decimal height, and extra fields are
     ignored.  Fewer than three fields, an empty id, or a time or height that is
-    not a number rejects the line.
+    not a plain number (``NaN``, ``2.5d``, ``1e30``) or out of range rejects the line.
     """
     line = F.col(line_col)
     parts = F.when(F.instr(line, ",") > 0, F.split(line, ",", -1)).otherwise(F.split(line, " ", -1))
@@ -36,8 +44,8 @@ def parse_sensor_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
     ).withColumns(
         {
             "sensor_id": _field(F.col("_parts"), 0),
-            "ts": F.expr("try_cast(get(_parts, 1) AS BIGINT)"),
-            "height": F.expr("try_cast(get(_parts, 2) AS DOUBLE)"),
+            "ts": _number(_field(F.col("_parts"), 1), SECONDS_TEXT, "bigint"),
+            "height": _number(_field(F.col("_parts"), 2), HEIGHT_TEXT, "double"),
         }
     )
     accepted = (

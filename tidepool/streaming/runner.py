@@ -90,6 +90,7 @@ class StreamJob:
     sides: Mapping[str, Callable[[DataFrame], DataFrame]] = field(default_factory=dict)
     stages: tuple[Stage, ...] = ()
     side_stages: Mapping[str, Stage] = field(default_factory=dict)
+    side_keys: Mapping[str, tuple[str, ...]] = field(default_factory=dict)
 
 
 def locations(spark: SparkSession, job: StreamJob, results_dir: str | None = None) -> tuple[str, str]:
@@ -131,6 +132,12 @@ def _stage_input(
     return reader.parquet(previous_out)
 
 
+def _make_folder(spark: SparkSession, path: str) -> None:
+    jvm = spark.sparkContext._jvm
+    folder = jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).mkdirs(folder)
+
+
 def start_stages(
     spark: SparkSession,
     job: StreamJob,
@@ -149,6 +156,7 @@ def start_stages(
     stages = [(s, f"{output_dir}/stage_{s.name}") for s in job.stages]
     stages[-1] = (stages[-1][0], f"{output_dir}/result")
     for stage, out_path in stages:
+        _make_folder(spark, out_path)  # the next stage may start before this one writes
         source = _stage_input(spark, stage, landing_dir, previous, max_files_per_trigger)
         ckpt = f"{checkpoint_dir}/{stage.name}"
         if stage.mode == "foreach":
@@ -231,6 +239,8 @@ def read_output(spark: SparkSession, job: StreamJob, output_dir: str, name: str
     """The job's table: committed rows (append), or the latest emission per key (update)."""
     table = spark.read.parquet(f"{output_dir}/{name}")
     mode = job.stages[-1].mode if job.stages else job.mode
+    if name in job.side_keys:
+        return table.dropDuplicates(list(job.side_keys[name]))
     if mode == "append" or name != "result":
         return table
     if mode not in ("update", "foreach"):
