@@ -81,9 +81,15 @@ def fit_languages(
     At most ``max_rows`` documents are read, spread evenly over the languages and drawn by a
     hash of their ids; ``landmarks`` of them become the landmarks.
     """
-    turn = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id"))
-    drawn = labelled.where("lang is not null and doc_id is not null").select("doc_id", "lang")
-    drawn = drawn.withColumn("turn", turn).where(F.col("turn") <= max_rows).orderBy("turn", "lang").limit(max_rows)
+    # A language's smallest hashes lie below about max_rows of its count, so only twice that
+    # many rows are sorted, whatever share of the documents one language has.
+    place = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 40))
+    named = labelled.where("lang is not null and doc_id is not null").select("doc_id", "lang", place.alias("place"))
+    counts = materialize(named.groupBy("lang").agg(F.count("*").alias("rows")), "languages")
+    near = named.join(small_side(counts), "lang").where(F.col("place") / (1 << 40) * F.col("rows") <= 2 * max_rows)
+    turn = F.row_number().over(Window.partitionBy("lang").orderBy("place", "doc_id"))
+    drawn = near.withColumn("turn", turn).where(F.col("turn") <= max_rows).orderBy("turn", "lang").limit(max_rows)
+    drawn = drawn.select("doc_id", "lang", "turn")
     drawn = materialize(drawn, "labelled")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -120,14 +120,14 @@ def fit_toxicity(
     """
     drawn = labelled.where("toxic is not null and doc_id is not null").select("doc_id", F.col("toxic").cast("int"))
     drawn = materialize(drawn.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows), "labelled")
-    texts = materialize(docs.select("doc_id", "text").join(small_side(drawn), "doc_id").select("text", "toxic"), "sample")
+    texts = materialize(docs.select("doc_id", "text").join(small_side(drawn), "doc_id"), "sample")
     sizes = texts.agg(F.sum("toxic").alias("toxic"), F.count("*").alias("all")).first()
     bad, good = sizes["toxic"] or 0, sizes["all"] - (sizes["toxic"] or 0)
     model = ToxicityModel({}, exceptions)
     if not bad or not good:
         return model
 
-    counts = texts.repartition(F.xxhash64("text")).mapInPandas(_term_counts, "term string, toxic long, clean long")
+    counts = texts.repartition("doc_id").select("text", "toxic").mapInPandas(_term_counts, "term string, toxic long, clean long")
     weight = F.log((F.col("toxic") + 0.5) / (bad + 1)) - F.log((F.col("clean") + 0.5) / (good + 1))
     # How far the toxic texts' share among those with the term is from chance: by Chernoff's
     # bound, chance alone gets there with a probability of exp(-evidence).
@@ -155,7 +155,7 @@ def fit_toxicity(
             found = _sums(batch["text"], automaton)
             yield pd.DataFrame({"a": found[:, 0], "b": found[:, 1], "toxic": batch["toxic"]})
 
-    model.curve = _logistic(texts.mapInPandas(sums, "a double, b double, toxic int").toPandas())
+    model.curve = _logistic(texts.select("text", "toxic").mapInPandas(sums, "a double, b double, toxic int").toPandas())
     return model
 
 
