@@ -10,11 +10,14 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructType
 
 #: Whole seconds and decimal heights as sensors write them. The lengths keep every accepted
 #: value within the range of timestamps and of exact decimal sums.
 SECONDS_TEXT = r"\s*[+-]?[0-9]{1,11}\s*"
 HEIGHT_TEXT = r"\s*[+-]?([0-9]{1,9}(\.[0-9]*)?|\.[0-9]+)\s*"
+WHOLE_NUMBER = r"[+-]?[0-9]{1,19}"
+WHOLE_SECONDS = r"[+-]?[0-9]{1,11}"
 ACCESS_TIME_LONG = "dd/MM/yyyy:HH:mm:ss Z"  # four-digit year
 ACCESS_TIME_SHORT = "dd/MM/yy:HH:mm:ss Z"  # two-digit year, meaning 20yy
 
@@ -85,6 +88,25 @@ def parse_access_log(lines: DataFrame, line_col: str = "line") -> DataFrame:
     return parsed.withColumn("accepted", F.coalesce(accepted, F.lit(False)))
 
 
+def parse_delimited_lines(lines: DataFrame, fields: StructType, line_col: str = "line") -> DataFrame:
+    """Add the columns of ``fields`` and ``accepted``, taking a line's comma-separated fields by
+    position.
+
+    There is no quoting, trimming or case change, and extra fields are ignored. A missing
+    field rejects the line, and so does a bigint field that isn't a whole number in range.
+    ``ts`` holds epoch seconds. An empty text field stays empty text.
+    """
+    parts = F.split(F.col(line_col), ",", -1)
+    columns, good = {}, F.size(parts) >= len(fields)
+    for i, field in enumerate(fields):
+        value = _field(parts, i)
+        if isinstance(field.dataType, LongType):
+            value = _number(value, WHOLE_SECONDS if field.name == "ts" else WHOLE_NUMBER, "bigint")
+            good = good & value.isNotNull()
+        columns[field.name] = value
+    return lines.withColumns({**columns, "accepted": F.coalesce(good, F.lit(False))})
+
+
 def accepted(parsed: DataFrame) -> DataFrame:
     return parsed.where(F.col("accepted"))
 
