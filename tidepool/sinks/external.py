@@ -14,7 +14,8 @@ under task retries:
 
 Client protocols (duck-typed):
 
-* message producer: ``send(topic, value: bytes, key: bytes | None)``, ``flush()``, ``close()``
+* message producer: ``send(topic, value: bytes, key: bytes | None)``, ``flush()``, ``close()``;
+  ``send`` returns None or a receipt whose ``get()`` waits and raises if the message was refused
 * hash store: ``hset_many(name, mapping: dict[str, str])``, ``close()``
 * search index: ``bulk_index(index, docs: list[tuple[id, str]])``, ``close()``
 """
@@ -45,15 +46,21 @@ def _batched(rows: Iterable[Any], size: int = BATCH):
 
 
 def deliver_messages(records: DataFrame, topic: str, producer_factory: Callable[[], Any]) -> None:
-    """Send each row's ``value`` as one unkeyed message to ``topic`` (at least once)."""
+    """Send each row's ``value`` as one unkeyed message to ``topic`` (at least once).
+
+    A message that the topic did not take fails the task, so that Spark retries it.
+    """
 
     def send(rows):
         producer = producer_factory()
         try:
-            for row in rows:
-                value = row["value"]
-                producer.send(topic, value=None if value is None else value.encode("utf-8"), key=None)
-            producer.flush()
+            for batch in _batched(rows):
+                values = [None if row["value"] is None else row["value"].encode("utf-8") for row in batch]
+                sent = [producer.send(topic, value=value, key=None) for value in values]
+                producer.flush()
+                for receipt in sent:
+                    if receipt is not None:
+                        receipt.get()
         finally:
             producer.close()
 
