@@ -8,7 +8,8 @@ and how its result is written:
   metadata log, so each row is written exactly once across restarts.
 * ``update`` - rows may be emitted early and revised.  Each micro-batch's
   updated rows are appended with their batch id; the table's current content
-  is the latest emission per key.  A batch replayed after a failure writes the
+  is the latest emission per key; one with nothing but nulls besides the keys
+  withdraws its row.  A batch replayed after a failure writes the
   same rows under the same batch id, which leaves the latest emissions
   unchanged.
 
@@ -247,4 +248,4 @@ def read_output(spark: SparkSession, job: StreamJob, output_dir: str, name: str
         return table
     values = [c for c in table.columns if c not in (*job.keys, "_batch_id")]
     latest = table.groupBy(*job.keys).agg(F.max_by(F.struct(*values), "_batch_id").alias("_v"))
-    return latest.select(*job.keys, *[F.col(f"_v.{c}").alias(c) for c in values])
+    return latest.select(*job.keys, *[F.col(f"_v.{c}").alias(c) for c in values]).dropna("all", subset=values)
