@@ -8,6 +8,7 @@ import os
 from tests.sql_check import assert_matches_sql, duck_rows
 from pyspark.sql import functions as F
 
+from tidepool.operators.udf import accumulate, apply_to_windows
 from tidepool.plans import custom, delivery, landing
 from tidepool.sources.lines import parse_sensor_lines, rejected
 from tidepool.sources.tables import read_table
@@ -33,9 +34,36 @@ def test_accumulator_matches_and_ignores_partitioning(spark, data_root):
     assert a == b
 
 
-def test_window_function_peaks(spark, data_root):
-    source = f"{data_root}/sf0.01"
-    assert_matches_sql(custom.sensor_window_peaks(read_table(spark, source, "sensor_feed")), source, custom.UDF_WINDOW_SQL)
+def test_accumulator_merges_partials_in_groups(spark):
+    rows = spark.range(0, 100, 1, 10).selectExpr("if(id % 4 = 0, null, id % 4) AS k", "CAST(id % 7 AS double) / 10 AS v")
+    found = accumulate(rows, "k", "v", custom.LevelStats(), partials_per_merge=2)
+    expected = rows.groupBy("k").agg(F.count("v"), F.min("v"), F.max("v"), F.sum(F.col("v").cast("decimal(9,1)")).cast("double") / F.count("v"))
+    key = lambda r: -1 if r[0] is None else r[0]
+    for a, b in zip(sorted(found.collect(), key=key), sorted(expected.collect(), key=key), strict=True):
+        assert a[:4] == b[:4] and abs(a[4] - b[4]) < 1e-12
+
+
+def test_window_highlights(spark, data_root):
+    for folder in ("sf0.01", "odd"):
+        source = f"{data_root}/{folder}"
+        found = custom.window_highlights(read_table(spark, source, "sensor_feed"), read_table(spark, source, "user_behavior"))
+        assert_matches_sql(found, source, custom.UDF_WINDOW_SQL)
+
+
+def test_windows_stay_whole_across_batches(spark):
+    rows = spark.range(0, 1000, 1, 3).selectExpr("nullif(id % 3, 0) AS k", "id AS t")
+    key = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "7")
+    try:
+        sizes = apply_to_windows(
+            rows, ["k"], "t", 60, lambda w: w.groupby(["k", "window_start"], dropna=False).size().reset_index(name="n"), "k long, window_start long, n long"
+        )
+        found = [tuple(r) for r in sizes.collect()]
+    finally:
+        spark.conf.set(key, before)
+    expected = rows.groupBy("k", F.expr("t - t % 60")).agg(F.count("*"))
+    assert sorted(found, key=str) == sorted((tuple(r) for r in expected.collect()), key=str)
 
 
 def test_landing_is_idempotent(spark, data_root, tmp_path):

@@ -8,12 +8,12 @@ row-at-a-time Python UDF.
   ``close``, called once per task around all of its rows (set-up and tear-down
   of a client or a model), run with ``mapInPandas``.
 * :func:`accumulate` - a mergeable accumulator (zero, add, merge, finish).
-  Each task folds its rows into one partial state per key (``mapInPandas``), and
-  partials are merged per key after the shuffle, so a key's work is bounded by
-  the number of tasks, not its rows.
-* :func:`apply_to_windows` - a function over each keyed window's whole contents
-  and bounds, emitting any number of rows (``groupBy(...).applyInPandas``).
-  Use it only when windows are bounded in size.
+  Each task folds its rows into one partial state per key (``mapInPandas``);
+  partials of neighbouring tasks are merged first, then those of each key, so no
+  single call sees one state for every task of a large job.
+* :func:`apply_to_windows` - a function over the whole contents and bounds of
+  keyed windows, emitting any number of rows.  Windows stream through it in
+  order, so a task holds one window and one Arrow batch at a time.
 """
 
 from __future__ import annotations
@@ -22,12 +22,15 @@ from collections.abc import Callable, Iterator, Sequence
 from typing import Any, Protocol
 
 import pandas as pd
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructType
 
 from tidepool.functions.time import floor_to
 
+PARTIALS_PER_MERGE = 512  # tasks whose partial states meet in one first-level merge
+
 
 def scalar(fn: Callable[[pd.Series], pd.Series], return_type: DataType | str) -> Callable[..., Column]:
     """Wrap a vectorised pandas function as a column function."""
@@ -89,36 +92,52 @@ class Accumulator(Protocol):
     def finish(self, state: dict[str, Any]) -> dict[str, Any]: ...
 
 
-def accumulate(df: DataFrame, key: str, value: str, acc: Accumulator, partitions: int | None = None) -> DataFrame:
-    """Per ``key``, fold ``value`` with a mergeable accumulator: partial states per
-    task first, then one merge per key over at most one partial per task.  The
-    merge runs in ``partitions`` tasks (default: twice the parallelism)."""
+def accumulate(
+    df: DataFrame,
+    key: str,
+    value: str,
+    acc: Accumulator,
+    partitions: int | None = None,
+    partials_per_merge: int = PARTIALS_PER_MERGE,
+) -> DataFrame:
+    """Per ``key``, fold ``value`` with a mergeable accumulator: one partial state per
+    task and key, then one state per ``partials_per_merge`` tasks and key, then one per
+    key.  The merges run in ``partitions`` tasks (default: twice the parallelism)."""
     key_type = df.schema[key].dataType.simpleString()
-    partial_schema = f"{key} {key_type}, {acc.state_schema}"
     state_names = StructType.fromDDL(acc.state_schema).fieldNames()
+    partial_schema = f"{key} {key_type}, _tasks long, {acc.state_schema}"
 
     def partials(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        tasks = TaskContext.get().partitionId() // partials_per_merge
         states: dict[Any, dict[str, Any]] = {}
         for batch in batches:
             for k, values in batch.groupby(key, sort=False, dropna=False)[value]:
                 states[k] = acc.add(states.get(k, acc.zero()), values)
-        rows = [{key: k, **s} for k, s in states.items()]
-        yield pd.DataFrame(rows, columns=[key, *state_names])
+        rows = [{key: k, "_tasks": tasks, **s} for k, s in states.items()]
+        yield pd.DataFrame(rows, columns=[key, "_tasks", *state_names])
 
-    def merge(pdf: pd.DataFrame) -> pd.DataFrame:
+    def merged(pdf: pd.DataFrame) -> dict[str, Any]:
         state = acc.zero()
         for rec in pdf[state_names].to_dict("records"):
             state = acc.merge(state, rec)
-        return pd.DataFrame([{key: pdf[key].iloc[0], **acc.finish(state)}])
+        return state
+
+    def merge(pdf: pd.DataFrame) -> pd.DataFrame:
+        return pd.DataFrame([{key: pdf[key].iloc[0], "_tasks": pdf["_tasks"].iloc[0], **merged(pdf)}])
+
+    def finish(pdf: pd.DataFrame) -> pd.DataFrame:
+        return pd.DataFrame([{key: pdf[key].iloc[0], **acc.finish(merged(pdf))}])
 
-    result_schema = f"{key} {key_type}, {acc.result_schema}"
     n = partitions or 2 * df.sparkSession.sparkContext.defaultParallelism
     return (
         df.select(key, value)
         .mapInPandas(partials, partial_schema)
+        .repartition(n, key, "_tasks")
+        .groupBy(key, "_tasks")
+        .applyInPandas(merge, partial_schema)
         .repartition(n, key)
         .groupBy(key)
-        .applyInPandas(merge, result_schema)
+        .applyInPandas(finish, f"{key} {key_type}, {acc.result_schema}")
     )
 
 
@@ -127,40 +146,38 @@ def apply_to_windows(
     keys: Sequence[str],
     time_col: str,
     size: int,
-    fn: Callable[[tuple, int, int, pd.DataFrame], pd.DataFrame],
+    fn: Callable[[pd.DataFrame], pd.DataFrame],
     schema: StructType | str,
-    windows_per_call: int = 64,
     partitions: int | None = None,
 ) -> DataFrame:
-    """Call ``fn(key, window_start, window_end, contents)`` once for each key and
-    tumbling window (``size`` ticks of ``time_col``); ``fn`` returns any number
-    of rows in ``schema``.
-
-    Each Python call receives up to ``windows_per_call`` consecutive windows of
-    one key and runs ``fn`` per window, which amortises the per-group transfer
-    cost; a call still holds only a bounded stretch of one key's time.
-
-    The groups are hash-partitioned into ``partitions`` tasks (default: twice
-    the cluster's parallelism).  A fixed count keeps the Python work spread
-    over every core: the shuffled data is small, and adaptive coalescing would
-    otherwise fold it into a few tasks.
-    """
-    keys = list(keys)
-    out_schema = schema if isinstance(schema, StructType) else StructType.fromDDL(schema)
-    span = size * windows_per_call
-    framed = df.withColumns(
-        {"_window_start": floor_to(time_col, size), "_span": floor_to(time_col, span)}
-    )
+    """Call ``fn(windows)`` on the whole contents of tumbling windows per key.
 
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        key = tuple(pdf[k].iloc[0] for k in keys)
-        parts = []
-        for start, contents in pdf.groupby("_window_start", sort=True):
-            start = int(start)
-            parts.append(fn(key, start, start + size, contents.drop(columns=["_window_start", "_span"])))
-        if not parts:
-            return pd.DataFrame(columns=out_schema.fieldNames())
-        return pd.concat(parts, ignore_index=True)
+    ``windows`` holds the rows of ``df`` with ``window_start`` and ``window_end`` (both in
+    ticks of ``time_col``, a window being ``size`` of them).  One call gets many windows, of
+    several keys, but each of them whole; ``fn`` groups by the keys and ``window_start`` and
+    returns any number of rows in ``schema``.
 
-    n = partitions or 2 * df.sparkSession.sparkContext.defaultParallelism
-    return framed.repartition(n, *keys, "_span").groupBy(*keys, "_span").applyInPandas(run, out_schema)
+    Windows are dealt to ``partitions`` tasks (default: ``spark.sql.shuffle.partitions``) by
+    key and start, so a busy key's windows spread over the cluster.  Only a single window
+    must fit in a task's memory.
+    """
+    window = [*keys, "window_start"]
+    start = floor_to(time_col, size)
+    framed = df.withColumns({"window_start": start, "window_end": start + size})
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        held = None  # rows of the last window seen, which the next batch may continue
+        for batch in batches:
+            rows = batch if held is None else pd.concat([held, batch], ignore_index=True)
+            if rows.empty:
+                continue
+            number = rows.groupby(window, sort=False, dropna=False).ngroup()
+            last = int(number.searchsorted(number.iloc[-1]))
+            held = rows.iloc[last:]
+            if last:
+                yield fn(rows.iloc[:last])
+        if held is not None:
+            yield fn(held)
+
+    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return framed.repartition(n, *window).sortWithinPartitions(*window).mapInPandas(run, schema)

@@ -3,7 +3,7 @@
 * bitmap offsets of visitor ids with a vectorised scalar function;
 * raw sensor lines parsed by a per-row function with set-up and tear-down;
 * count, minimum, maximum and mean water level from a mergeable accumulator;
-* each sensor window's peak readings from a whole-window function.
+* highlights of whole windows: a sensor's peak readings, items a visitor returns to.
 """
 
 from __future__ import annotations
@@ -15,11 +15,13 @@ from typing import Any
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
 from tidepool.functions.hashing import bitmap_offsets_pandas
 from tidepool.operators.udf import accumulate, apply_to_windows, map_with_lifecycle, scalar
 from tidepool.plans.sensors import READINGS_CTE, INGEST_SENSOR_LINES_SQL, readings, sensor_rejects
+from tidepool.plans.traffic import page_views_only
 from tidepool.sinks.tables import publish, publish_all
 from tidepool.sources.lines import HEIGHT_TEXT, SECONDS_TEXT
 from tidepool.sources.tables import read_table
@@ -133,7 +135,8 @@ class LevelStats:
         return {"n": 0, "lo": None, "hi": None, "total": "0"}
 
     def add(self, state: dict[str, Any], values: pd.Series) -> dict[str, Any]:
-        batch_total = sum((Decimal(repr(float(v))) for v in values), Decimal(0))
+        counts = values.value_counts()  # heights repeat, so few of them become decimals
+        batch_total = sum((Decimal(repr(float(v))) * int(n) for v, n in counts.items()), Decimal(0))
         batch = {"n": len(values), "lo": values.min(), "hi": values.max(), "total": str(batch_total)}
         return self.merge(state, batch)
 
@@ -179,49 +182,86 @@ def udaf_accumulate_job(spark: SparkSession, source_dir: str, results_dir: str |
 
 # ----------------------------------------------------------- whole-window function
 
-PEAK_SCHEMA = (
-    "sensor_id string, window_start timestamp, window_end timestamp, readings long, "
-    "line_no long, event_time timestamp, height double"
-)
+PEAK_WINDOW = 5  # seconds
+VISIT_WINDOW = 300  # seconds
+PEAK_SCHEMA = "sensor_id string, window_start long, window_end long, readings long, line_no long, ts long, height double"
+RETURN_SCHEMA = "user_id long, window_start long, window_end long, views long, seq long, ts long, item_id long"
 
 
-def window_peaks(key: tuple, start: int, end: int, contents: pd.DataFrame) -> pd.DataFrame:
-    """All readings equal to the window's highest level (any number per window)."""
-    top = contents["height"].max()
-    peaks = contents[contents["height"] == top].sort_values(["ts", "line_no"])
-    return pd.DataFrame(
-        {
-            "sensor_id": key[0],
-            "window_start": EPOCH + dt.timedelta(seconds=start),
-            "window_end": EPOCH + dt.timedelta(seconds=end),
-            "readings": len(contents),
-            "line_no": peaks["line_no"].to_numpy(),
-            "event_time": [EPOCH + dt.timedelta(seconds=int(t)) for t in peaks["ts"]],
-            "height": peaks["height"].to_numpy(),
-        }
-    )
+def window_peaks(windows: pd.DataFrame) -> pd.DataFrame:
+    """All readings equal to their window's highest level (any number per window)."""
+    heights = windows.groupby(["sensor_id", "window_start"])["height"]
+    peaks = windows.assign(readings=heights.transform("size"))[windows["height"] == heights.transform("max")]
+    return peaks[["sensor_id", "window_start", "window_end", "readings", "line_no", "ts", "height"]]
 
 
-def sensor_window_peaks(lines: DataFrame, size: int = 5) -> DataFrame:
-    r = readings(lines).select("sensor_id", "line_no", "ts", "height")
-    return apply_to_windows(r, ["sensor_id"], "ts", size, window_peaks, PEAK_SCHEMA)
+def window_returns(windows: pd.DataFrame) -> pd.DataFrame:
+    """Page views of an item that the visitor has already viewed in the same window."""
+    ordered = windows.sort_values(["ts", "seq"])
+    views = ordered.groupby(["user_id", "window_start"])["seq"].transform("size")
+    again = ordered.assign(views=views)[ordered.duplicated(["user_id", "window_start", "item_id"])]
+    return again[["user_id", "window_start", "window_end", "views", "seq", "ts", "item_id"]]
+
+
+def window_highlights(lines: DataFrame, events: DataFrame) -> DataFrame:
+    """What stands out in each window of the two feeds.
+
+    ``feed = 'sensor'``: the readings at the highest level of a sensor's 5-second window;
+    ``feed = 'visitor'``: page views that return to an item within a visitor's 5-minute
+    window. ``key`` is the sensor or visitor, ``in_window`` the rows of the window and
+    ``position`` the arrival position of the highlighted row.
+    """
+    levels = readings(lines).select("sensor_id", "line_no", "ts", "height")
+    peaks = apply_to_windows(levels, ["sensor_id"], "ts", PEAK_WINDOW, window_peaks, PEAK_SCHEMA)
+    views = page_views_only(events).select("user_id", "seq", "ts", "item_id")
+    returns = apply_to_windows(views, ["user_id"], "ts", VISIT_WINDOW, window_returns, RETURN_SCHEMA)
+    bounds = [F.timestamp_seconds(c).alias(c) for c in ("window_start", "window_end")]
+    event_time = F.timestamp_seconds("ts").alias("event_time")
+    return peaks.select(
+        F.lit("sensor").alias("feed"),
+        F.col("sensor_id").alias("key"),
+        *bounds,
+        F.col("readings").alias("in_window"),
+        F.col("line_no").alias("position"),
+        event_time,
+        "height",
+        F.lit(None).cast("long").alias("item_id"),
+    ).union(
+        returns.select(
+            F.lit("visitor"), F.col("user_id").cast("string"), *bounds, "views", "seq", event_time, F.lit(None).cast("double"), "item_id"
+        )
+    )
 
 
 def udf_window_job(spark: SparkSession, source_dir: str, results_dir: str | None = None) -> DataFrame:
     lines = read_table(spark, source_dir, "sensor_feed")
-    outputs = {"rejects": sensor_rejects(lines), "result": sensor_window_peaks(lines)}
+    events = read_table(spark, source_dir, "user_behavior")
+    outputs = {"rejects": sensor_rejects(lines), "result": window_highlights(lines, events)}
     return publish_all(spark, "udf_window", outputs, results_dir)["result"]
 
 
 UDF_WINDOW_SQL = f"""
 WITH {READINGS_CTE},
-w AS (
+levels AS (
   SELECT *, ts - ((ts % 5) + 5) % 5 AS s,
          max(height) OVER (PARTITION BY sensor_id, ts - ((ts % 5) + 5) % 5) AS top,
          count(*) OVER (PARTITION BY sensor_id, ts - ((ts % 5) + 5) % 5) AS n
   FROM readings
+),
+views AS (
+  SELECT *, ts - ((ts % 300) + 300) % 300 AS s FROM user_behavior WHERE behavior = 'pv'
+),
+turns AS (
+  SELECT *, count(*) OVER (PARTITION BY user_id, s) AS n,
+         row_number() OVER (PARTITION BY user_id, s, item_id ORDER BY ts, seq) AS turn
+  FROM views
 )
-SELECT sensor_id, make_timestamp(s * 1000000) AS window_start, make_timestamp((s + 5) * 1000000) AS window_end,
-       n AS readings, line_no, make_timestamp(ts * 1000000) AS event_time, height
-FROM w WHERE height = top
+SELECT 'sensor' AS feed, sensor_id AS key, make_timestamp(s * 1000000) AS window_start,
+       make_timestamp((s + 5) * 1000000) AS window_end, n AS in_window, line_no AS position,
+       make_timestamp(ts * 1000000) AS event_time, height, CAST(NULL AS BIGINT) AS item_id
+FROM levels WHERE height = top
+UNION ALL
+SELECT 'visitor', CAST(user_id AS VARCHAR), make_timestamp(s * 1000000), make_timestamp((s + 300) * 1000000), n, seq,
+       make_timestamp(ts * 1000000), NULL, item_id
+FROM turns WHERE turn > 1
 """
