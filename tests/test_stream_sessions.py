@@ -6,6 +6,7 @@ import numpy as np
 from hypothesis import given
 from hypothesis import strategies as st
 
+from tidepool.streaming.processors import split_bursts
 from tidepool.streaming.sessions import merge_sessions
 
 
@@ -25,3 +26,9 @@ def test_pieces_in_any_order_give_the_same_sessions(pieces):
     for piece in pieces:
         state = merge_sessions(state, np.array(piece, np.int64), 3)
     assert list(zip(*state.tolist())) == _sessions([t for piece in pieces for t in piece])
+
+
+@given(st.lists(st.integers(-20, 60)))
+def test_bursts_are_the_sessions_of_their_clicks(times):
+    bursts = split_bursts(times, gap=3)
+    assert [(burst[0], burst[-1], len(burst)) for burst in bursts] == _sessions(times)
