@@ -20,6 +20,7 @@ TEXTS = [
     "accé by cc by",
     "word " * 50_000 + "all rights reserved",
     "License, MIT",
+    "A friend and I took an iPhone to the USA.",
 ]
 
 

@@ -104,9 +104,9 @@ def scan_licenses(docs: DataFrame, agree: int = 2) -> DataFrame:
     for sign in signs:
         possible = possible | F.contains(lower, F.lit(sign))
     folded = F.translate(text, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
-    words = F.when(possible, F.array_remove(F.split(folded, SEPARATORS), ""))
-    rows = docs.select("doc_id", text.alias("text")).withColumn("words", words)
-    rows = rows.withColumn("n_words", F.coalesce(F.size("words"), F.size(F.array_remove(F.split("text", SEPARATORS), ""))).cast("long"))
+    rows = docs.select("doc_id", folded.alias("folded"), possible.alias("possible"))
+    rows = rows.withColumn("words", F.when(F.col("possible"), F.array_remove(F.split("folded", SEPARATORS), "")))
+    rows = rows.withColumn("n_words", F.coalesce(F.size("words"), F.size(F.array_remove(F.split("folded", SEPARATORS), ""))).cast("long"))
     rows = rows.select("doc_id", "n_words", "words")
 
     known = F.transform("words", lambda word, place: F.struct(word.alias("word"), place.alias("place")))
