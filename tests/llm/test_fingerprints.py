@@ -29,3 +29,12 @@ def test_paragraphs_in_any_order_and_edits(spark):
     assert edits.joined == p.full and edits.cut == p["first"]
     assert edits.same == edits.both == 1 and 0.5 < edits.near < 1 and edits.far < 0.3 and edits.nothing == 0
     assert texts.limit(0).select(fingerprint(F.col("full"))).count() == 0
+
+
+def test_likeness_of_long_repetitive_texts(spark):
+    for repeats in (40_000, 65_536):
+        text = "over and out " * repeats
+        edited = text[: len(text) * 2 // 3] + "far and wide " * (repeats // 3)
+        row = spark.createDataFrame([(text, edited)], "text string, edited string")
+        prints = row.select(fingerprint("text").alias("a"), fingerprint("edited").alias("b"))
+        assert 0.7 < prints.select(likeness("a", "b")).first()[0] < 1

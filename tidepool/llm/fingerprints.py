@@ -5,9 +5,9 @@ its own vector. So the order of paragraphs doesn't matter, and a paragraph is in
 deleted by adding or subtracting its fingerprint alone.
 
 The first lanes hold 64-bit hashes of the whole paragraph and tell equal paragraph multisets
-from others. The remaining 16-bit lanes count the paragraph's three-word sequences, each in
+from others. The remaining 32-bit lanes count the paragraph's three-word sequences, each in
 one lane with one sign: the dot product of two such vectors estimates how many sequences two
-documents share.
+documents share. No text that fits a column holds enough sequences to overflow a lane.
 """
 
 from __future__ import annotations
@@ -42,18 +42,18 @@ def _vectors(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndar
     grams = windows(hash_words(data, first, end), np.searchsorted(starts, first, "right"), 3)
     place = owner * COUNT_LANES + (grams % np.uint64(COUNT_LANES)).astype(np.int64)
     sign = np.where(grams >> np.uint64(63), 1.0, -1.0)
-    counts = np.bincount(place, sign, texts * COUNT_LANES).astype(np.int64).astype(np.int16)
+    counts = np.bincount(place, sign, texts * COUNT_LANES).astype(np.int64).astype(np.int32)
     return exact, counts.reshape(texts, COUNT_LANES)
 
 
 def _pack(exact: np.ndarray, counts: np.ndarray) -> list[str]:
-    raw = np.concatenate([exact.astype("<u8").view(np.uint8), counts.astype("<i2").view(np.uint8)], axis=1)
+    raw = np.concatenate([exact.astype("<u8").view(np.uint8), counts.astype("<i4").view(np.uint8)], axis=1)
     return [row.tobytes().hex() for row in raw]
 
 
 def _unpack(prints: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
-    raw = np.frombuffer(bytes.fromhex("".join(prints)), np.uint8).reshape(len(prints), 8 * EXACT_LANES + 2 * COUNT_LANES)
-    return raw[:, : 8 * EXACT_LANES].copy().view("<u8"), raw[:, 8 * EXACT_LANES :].copy().view("<i2")
+    raw = np.frombuffer(bytes.fromhex("".join(prints)), np.uint8).reshape(len(prints), 8 * EXACT_LANES + 4 * COUNT_LANES)
+    return raw[:, : 8 * EXACT_LANES].copy().view("<u8"), raw[:, 8 * EXACT_LANES :].copy().view("<i4")
 
 
 @F.arrow_udf(StringType())
