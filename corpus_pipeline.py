@@ -18,6 +18,7 @@ from tidepool.llm.tables import materialize, read_table
 from tidepool.llm.toxicity import TOXIC, fit_toxicity, toxicity_score
 
 LEAST_LANGUAGE_SCORE = 0.15  # below it a text looks like none of the known languages
+FULL_SCORE_CHARS = 20  # shorter texts have fewer n-grams and so a lower score in any language
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -27,10 +28,17 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_unknown_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove documents without a letter or in none of the labelled languages."""
-    found = language_of(spark, fit_languages(docs, docs))("text")
-    known = docs.withColumn("__language", found).where(
-        (F.col("__language.lang_pred") != UNKNOWN) & (F.col("__language.score") >= LEAST_LANGUAGE_SCORE)
+    """Remove documents without a letter or in none of the labelled languages.
+
+    Without any labelled text there is no language to compare with; then only texts that
+    are null or have no letter are removed.
+    """
+    model = fit_languages(docs, docs)
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    least = LEAST_LANGUAGE_SCORE * F.least(F.lit(1.0), F.char_length("text") / FULL_SCORE_CHARS)
+    known = docs.withColumn("__language", language_of(spark, model)("text")).where(
+        (F.col("__language.lang_pred") != UNKNOWN) & (F.col("__language.score") >= least)
     )
     return known.drop("__language")
 
