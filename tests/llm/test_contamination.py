@@ -29,3 +29,29 @@ def test_items_in_documents(spark):
     left = drop_contaminated(docs, items)
     assert left.columns == docs.columns and {r.doc_id for r in left.collect()} == {3, 4, 5, 6, None}
     assert find_contamination(docs, items.limit(0)).count() == find_contamination(docs.limit(0), items).count() == 0
+
+
+def test_items_without_windows(spark):
+    items = {
+        1: "Who wrote Hamlet?",
+        2: "12 + 34.5 + 7 + 8 + 9 + 10 + 11 = ?",
+        3: "谁写了《红楼梦》这本小说？",
+        4: "小明有5个苹果,小红有3个苹果,一共有多少个苹果?",
+        5: "?",
+    }
+    docs = {
+        1: "He asked: who wrote Hamlet? Nobody knew.",
+        2: "Who wrote the book Hamlet? Hamlet wrote. Who?",
+        3: "Add 12 + 34.5 + 7 + 8 + 9 + 10 + 11 = ? by hand",
+        4: "Add 12 + 3405 + 7 + 8 + 9 + 10 + 11 = ? by hand",
+        5: "问题是：谁写了《红楼梦》这本小说？请回答。",
+        6: "谁写了这本小说？",
+        7: "问题：小明有5个苹果,小红有3个苹果,一共有多少个苹果？请回答。",
+        8: "Who",
+        9: "wrote Hamlet?",
+    }
+    found = find_contamination(
+        spark.createDataFrame(list(docs.items()), "doc_id long, text string").coalesce(1),
+        spark.createDataFrame(list(items.items()), "item_id long, text string"),
+    ).collect()
+    assert sorted((r.doc_id, r.item_id, r.coverage) for r in found) == [(1, 1, 1.0), (3, 2, 1.0), (5, 3, 1.0), (7, 4, 1.0)]

@@ -6,6 +6,9 @@ consecutive template words agree; a hash join finds these. The values behind the
 placeholders then have to fit: within one passage, one value of the item always stands for
 one value of the document. A document holds an item when enough of the item's windows are
 found that way.
+
+Items without such a window (short ones, or made mostly of numbers and names) and those in
+scripts without spaces are also searched as a whole, as one exact sequence of words.
 """
 
 from __future__ import annotations
@@ -19,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidepool.llm.tables import materialize, small_side
-from tidepool.llm.words import LOWER, document_ranges, find_words, hash_words, mix, text_buffer, windows
+from tidepool.llm.words import LOWER, document_ranges, find_words, hash_sequences, hash_words, mix, text_buffer, windows
 
 #: Units that count as a placeholder after a number.
 UNITS = (
@@ -34,6 +37,13 @@ _WORD = np.zeros(256, dtype=bool)
 _WORD[48:58] = _WORD[97:123] = _WORD[128:] = True
 _DIGIT = np.zeros(256, dtype=bool)
 _DIGIT[48:58] = True
+#: Code points, from each first up to its end, of scripts without spaces between words (Thai, Lao,
+#: Myanmar, Khmer, kana, Han), and of East Asian punctuation.
+_UNSPACED = np.array([
+    0xE00, 0xF00, 0x1000, 0x10A0, 0x1780, 0x1800, 0x3005, 0x3008, 0x3040, 0x3100, 0x3400, 0x4DC0, 0x4E00, 0xA000,
+    0xF900, 0xFB00, 0xFF66, 0xFFA0, 0x20000, 0x40000,
+])
+_PUNCTUATION = np.array([0x3000, 0x3005, 0x3008, 0x3021, 0xFF00, 0xFF10, 0xFF1A, 0xFF21, 0xFF3B, 0xFF41, 0xFF5B, 0xFF66])
 _NUMBER, _NAME, _UNIT = (np.uint64(k) for k in (1, 2, 3))
 
 
@@ -123,6 +133,73 @@ def _window_table(texts: DataFrame, key: str, size: int, wanted: Broadcast | Non
     return texts.select(key, "text").mapInArrow(run, f"{key} {kind}, place long, window long, slots array<long>")
 
 
+def plain_words(raw: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Document and hash of every word as it stands, and whether it is a character of a script
+    without spaces; each of these counts as a word."""
+    data, _ = _clean(raw)
+    marks = (data == 48) & (raw != 48)
+    data[marks] = raw[marks] | 128  # 1.5 is neither 15 nor 105
+    lead = np.flatnonzero(raw >= 0xE0)
+    long = raw[lead] >= 0xF0
+    byte = [raw[np.minimum(lead + k, len(raw) - 1)].astype(np.int64) & 63 for k in range(4)]
+    code = (byte[0] & 15) << 12 | byte[1] << 6 | byte[2]
+    code = np.where(long, (byte[0] & 7) << 18 | byte[1] << 12 | byte[2] << 6 | byte[3], code)
+    signs = lead[np.searchsorted(_PUNCTUATION, code, "right") % 2 == 1]
+    data[signs] = data[signs + 1] = data[signs + 2] = 32
+    alone = np.searchsorted(_UNSPACED, code, "right") % 2 == 1
+    single = lead[alone]
+    cuts = np.concatenate((offsets, single, single + 3 + long[alone]))
+    starts, ends = find_words(data, cuts, _WORD)
+    return np.searchsorted(offsets, starts, "right") - 1, hash_words(data, starts, ends), np.isin(starts, single)
+
+
+def _whole_items(items: DataFrame) -> DataFrame:
+    """``item_id, window, length, unspaced``: each item with a word as one sequence of words."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            data, offsets = text_buffer(batch.column(1))
+            for first, end in document_ranges(offsets):
+                at = offsets[first : end + 1]
+                document, value, unspaced = plain_words(data[at[0] : at[-1]], at - at[0])
+                held, begin, length = np.unique(document, return_index=True, return_counts=True)
+                hashed = hash_sequences(value, begin, begin + length).view(np.int64)
+                yield pa.RecordBatch.from_arrays(
+                    [
+                        batch.column(0).slice(first, end - first).take(pa.array(held)),
+                        pa.array(hashed),
+                        pa.array(length.astype(np.int64)),
+                        pa.array(np.isin(held, document[unspaced])),
+                    ],
+                    ["item_id", "window", "length", "unspaced"],
+                )
+
+    kind = items.schema["item_id"].dataType.simpleString()
+    return items.select("item_id", "text").mapInArrow(run, f"item_id {kind}, window long, length long, unspaced boolean")
+
+
+def _sequences(docs: DataFrame, lengths: list[int], wanted: Broadcast) -> DataFrame:
+    """``doc_id, window`` for the word sequences of these ``lengths`` whose hash falls on a set bit."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        bits = np.unpackbits(wanted.value).astype(bool)
+        for batch in batches:
+            data, offsets = text_buffer(batch.column(1))
+            for first, end in document_ranges(offsets):
+                at = offsets[first : end + 1]
+                document, value, _ = plain_words(data[at[0] : at[-1]], at - at[0])
+                for length in lengths:
+                    begin = np.flatnonzero(document[length - 1 :] == document[: max(0, len(document) - length + 1)])
+                    hashed = hash_sequences(value, begin, begin + length)
+                    hit = bits[(hashed % np.uint64(len(bits))).astype(np.int64)]
+                    found = np.unique(np.stack([document[begin[hit]], hashed[hit].view(np.int64)]), axis=1)
+                    ids = batch.column(0).slice(first, end - first).take(pa.array(found[0]))
+                    yield pa.RecordBatch.from_arrays([ids, pa.array(found[1])], ["doc_id", "window"])
+
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    return docs.select("doc_id", "text").mapInArrow(run, f"doc_id {kind}, window long")
+
+
 def _filter_bits(items: DataFrame) -> np.ndarray:
     """A bitmap of fixed size over the windows' hashes, whatever their number."""
     value = F.pmod("window", F.lit(1 << FILTER_BITS)) + 1
@@ -143,14 +220,15 @@ def find_contamination(docs: DataFrame, items: DataFrame, size: int = 6, coverag
 
     ``docs`` needs ``doc_id`` and ``text``, ``items`` ``item_id`` and ``text``. Returns
     ``doc_id``, ``item_id``, ``windows`` (the item's windows found) and ``coverage`` (their
-    share) for each pair from ``coverage`` on. An item of fewer than ``size`` template words
-    has no window and is never found; rows without an id or text match nothing. Rows that
-    repeat an id count as one text.
+    share) for each pair from ``coverage`` on. An item without a window counts as one window,
+    found where all its words stand one after the other. Rows without an id or a word match
+    nothing. Rows that repeat an id count as one text.
     """
     named = items.where("item_id is not null")
     wanted = materialize(_window_table(named, "item_id", size), "item-windows")
     held = docs.sparkSession.sparkContext.broadcast(np.packbits(_filter_bits(wanted)))
-    found = _window_table(docs.where("doc_id is not null"), "doc_id", size, held)
+    named_docs = docs.where("doc_id is not null")
+    found = _window_table(named_docs, "doc_id", size, held)
 
     total = wanted.groupBy("item_id").agg(F.countDistinct("place").alias("total"))
     item = wanted.select("window", "item_id", F.col("place").alias("item_place"), F.col("slots").alias("item_slots"))
@@ -163,7 +241,7 @@ def find_contamination(docs: DataFrame, items: DataFrame, size: int = 6, coverag
         )
         .where(F.size("pairs") == F.size(F.array_distinct("pairs.item_slots")))
     )
-    return (
+    in_windows = (
         aligned.groupBy("doc_id", "item_id")
         .agg(F.size(F.array_distinct(F.flatten(F.collect_list("places")))).alias("windows"))
         .join(total, "item_id")
@@ -171,6 +249,17 @@ def find_contamination(docs: DataFrame, items: DataFrame, size: int = 6, coverag
         .where(F.col("coverage") >= coverage)
     )
 
+    whole = _whole_items(named).join(total, "item_id", "left").where("total is null or unspaced")
+    whole = materialize(whole.select("item_id", "window", "length", F.coalesce("total", F.lit(1)).alias("total")).distinct(), "whole-items")
+    lengths = sorted(r.length for r in whole.select("length").distinct().collect())
+    if not lengths:
+        return in_windows
+    held_whole = docs.sparkSession.sparkContext.broadcast(np.packbits(_filter_bits(whole)))
+    at_once = _sequences(named_docs, lengths, held_whole).join(whole, "window")
+    at_once = at_once.select("doc_id", "item_id", F.col("total").cast("int").alias("windows"), F.lit(1.0).alias("coverage"))
+    best = F.max(F.struct("windows", "coverage")).alias("best")
+    return in_windows.unionByName(at_once).groupBy("doc_id", "item_id").agg(best).select("doc_id", "item_id", "best.*")
+
 
 def drop_contaminated(docs: DataFrame, items: DataFrame) -> DataFrame:
     """``docs`` without the documents that hold a benchmark item."""

@@ -95,6 +95,13 @@ def hash_words(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nda
     return mix(out)
 
 
+def hash_sequences(hashes: np.ndarray, first: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """64-bit hash of the words from each ``first`` up to its ``end``, in the same time for any length."""
+    up, down = _powers(len(hashes) + 1)
+    sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(hashes * up[: len(hashes)], dtype=np.uint64)))
+    return mix((sums[end] - sums[first]) * down[first])
+
+
 def windows(hashes: np.ndarray, document: np.ndarray, size: int) -> np.ndarray:
     """Hash of the ``size`` words from each word on; words beyond the document count as none."""
     total = np.zeros(len(hashes), np.uint64)
