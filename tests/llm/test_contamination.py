@@ -55,3 +55,13 @@ def test_items_without_windows(spark):
         spark.createDataFrame(list(items.items()), "item_id long, text string"),
     ).collect()
     assert sorted((r.doc_id, r.item_id, r.coverage) for r in found) == [(1, 1, 1.0), (3, 2, 1.0), (5, 3, 1.0), (7, 4, 1.0)]
+
+
+def test_equal_values_that_part(spark):
+    item = "On the way home she buys 2 apples and 2 pears for the party. How many pieces of fruit does she carry in her bag?"
+    docs = [(1, item.replace("2 apples", "3 apples").replace("2 pears", "5 pears")), (2, item.replace("2 pears", "4 pears")), (3, item)]
+    found = find_contamination(
+        spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame([(9, item)], "item_id long, text string")
+    )
+    coverage = {r.doc_id: r.coverage for r in found.collect()}
+    assert set(coverage) == {1, 2, 3} and coverage[3] == 1 > coverage[1]

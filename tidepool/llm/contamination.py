@@ -3,9 +3,9 @@
 Texts become templates: numbers, names and units of measure give way to typed placeholders,
 all other words stay in lower case. Documents and items share a template window when some
 consecutive template words agree; a hash join finds these. The values behind the
-placeholders then have to fit: within one passage, one value of the item always stands for
-one value of the document. A document holds an item when enough of the item's windows are
-found that way.
+placeholders then have to fit: within one passage, a value of the item stands for the value
+that most windows give it, and windows with another value don't count. A document holds an
+item when enough of the item's windows are found that way.
 
 Items without such a window (short ones, or made mostly of numbers and names) and those in
 scripts without spaces are also searched as a whole, as one exact sequence of words.
@@ -13,6 +13,7 @@ scripts without spaces are also searched as a whole, as one exact sequence of wo
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -20,6 +21,7 @@ import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, LongType
 
 from tidepool.llm.tables import materialize, small_side
 from tidepool.llm.words import LOWER, document_ranges, find_words, hash_sequences, hash_words, mix, text_buffer, windows
@@ -200,6 +202,22 @@ def _sequences(docs: DataFrame, lengths: list[int], wanted: Broadcast) -> DataFr
     return docs.select("doc_id", "text").mapInArrow(run, f"doc_id {kind}, window long")
 
 
+@F.arrow_udf(ArrayType(LongType()))
+def _fitting(passages: pa.Array) -> pa.Array:
+    """Places of a passage's windows whose slots all have the value that most windows give them;
+    of equally frequent values, the first one counts."""
+    out = []
+    for hits in passages.to_pylist():
+        hits.sort(key=lambda h: (h["item_place"], h["slots"]))
+        votes = Counter(pair for h in hits for pair in set(zip(h["item_slots"], h["slots"])))
+        usual: dict[int, int] = {}
+        for (item, value), n in votes.items():
+            if item not in usual or n > votes[item, usual[item]]:
+                usual[item] = value
+        out.append(sorted({h["item_place"] for h in hits if all(usual[i] == v for i, v in zip(h["item_slots"], h["slots"]))}))
+    return pa.array(out, pa.list_(pa.int64()))
+
+
 def _filter_bits(items: DataFrame) -> np.ndarray:
     """A bitmap of fixed size over the windows' hashes, whatever their number."""
     value = F.pmod("window", F.lit(1 << FILTER_BITS)) + 1
@@ -235,11 +253,8 @@ def find_contamination(docs: DataFrame, items: DataFrame, size: int = 6, coverag
     aligned = (
         found.join(item, "window")
         .groupBy("doc_id", "item_id", (F.col("place") - F.col("item_place")).alias("shift"))
-        .agg(
-            F.collect_set("item_place").alias("places"),
-            F.array_distinct(F.flatten(F.collect_set(F.arrays_zip("item_slots", "slots")))).alias("pairs"),
-        )
-        .where(F.size("pairs") == F.size(F.array_distinct("pairs.item_slots")))
+        .agg(F.collect_set(F.struct("item_place", "item_slots", "slots")).alias("hits"))
+        .select("doc_id", "item_id", _fitting("hits").alias("places"))
     )
     in_windows = (
         aligned.groupBy("doc_id", "item_id")
