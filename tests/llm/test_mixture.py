@@ -70,3 +70,17 @@ def test_nothing_to_mix(spark):
     docs = spark.createDataFrame([(1, "a", None, "", ""), (None, None, " ", "", "")], SCHEMA)
     assert [r.taken for r in mix_sources(docs).collect()] == [0, 0]
     assert mixed_documents(docs).count() == mix_sources(docs.limit(0)).count() == 0
+
+
+def test_rows_without_ids(spark):
+    rng = random.Random(4)
+    rows = [(None, s, " ".join([f"w{rng.randrange(50)}"] * rng.choice([3, 40, 200])), "", "") for s in ("a", "b", "c") for _ in range(60)]
+    rows += [(None, "same", "one two three four five", "", "")] * 700
+    docs = spark.createDataFrame(rows, SCHEMA)
+    planned, mixed = defaultdict(int), defaultdict(int)
+    for r in mix_sources(docs).collect():
+        planned[r.source] += r.taken
+    for r in mixed_documents(docs.repartition(5)).collect():
+        assert len(r.text.split()) == r.taken > 0
+        mixed[r.source] += r.taken
+    assert planned == mixed and len(mixed) == 4

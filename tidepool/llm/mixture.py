@@ -1,7 +1,7 @@
 """Mixing sources to target weights, with exact word budgets.
 
 Every source gets a budget of words from the weights. Within a source, documents stand in
-the order of a hash of their ids, a random order that is the same in every run. Running
+the order of a hash of their ids and texts, a random order that is the same in every run. Running
 totals along this order show where the budget ends; a budget beyond the source's size
 starts over from the first document.
 
@@ -29,7 +29,7 @@ def word_count(text: str) -> Column:
 
 
 def _key(seed: int) -> Column:
-    return F.xxhash64(F.lit(seed), F.col("doc_id"))
+    return F.xxhash64(F.lit(seed), F.col("doc_id"), F.col("text"))
 
 
 def source_budgets(sources: DataFrame, most: int = 3) -> DataFrame:
@@ -109,18 +109,28 @@ def mixed_documents(docs: DataFrame, most: int = 3, seed: int = 0) -> DataFrame:
     ``taken``. Documents that the mix doesn't take, or without words, are left out.
 
     One cut per source, found by ``mix_sources``' running totals, tells for every document how
-    often it is taken, so no text is shuffled.
+    often it is taken, so no text is shuffled. Only where a cut falls among rows with the same
+    id and text, these rows are numbered.
     """
-    taken = _taken(docs, most, seed)
-    at_cut = F.col("rest") < F.col("size")
-    cuts = taken.groupBy("source").agg(
+    key = F.struct("hash", "doc_id", "size").alias("key")
+    equal = _taken(docs, most, seed).groupBy("source", key)
+    equal = equal.agg(F.max("whole").alias("whole"), F.max("rest").alias("rest"), F.count("*").alias("copies"))
+    at_cut = F.col("rest") < F.col("key.size") * F.col("copies")
+    cuts = equal.groupBy(F.col("source").alias("__of")).agg(
         F.max("whole").alias("__whole"),
-        F.min(F.when(at_cut, F.struct("hash", "doc_id", "size", F.greatest(F.lit(0), "rest").alias("words")))).alias("__cut"),
+        F.min(F.when(at_cut, F.struct("key", F.greatest(F.lit(0), "rest").alias("words"), "copies"))).alias("__cut"),
     )
-    cuts = small_side(materialize(cuts.withColumnRenamed("source", "__of"), "cuts"))
-    rows = docs.join(cuts, docs["source"].eqNullSafe(cuts["__of"]), "left").withColumn("__size", word_count("text"))
-    before, at = _key(seed) < F.col("__cut.hash"), _key(seed) == F.col("__cut.hash")
-    last = F.when(F.col("__cut").isNull() | before, F.col("__size")).when(at, F.least("__size", "__cut.words")).otherwise(0)
+    cuts = materialize(cuts, "cuts")
+    few = small_side(cuts)
+    rows = docs.join(few, docs["source"].eqNullSafe(few["__of"]), "left").withColumn("__size", word_count("text"))
+    rows = rows.withColumn("__key", F.struct(_key(seed).alias("hash"), "doc_id", F.col("__size").alias("size"))).withColumn("__earlier", F.lit(0))
+    before, at = F.col("__key") < F.col("__cut.key"), F.col("__key") == F.col("__cut.key")
+    if not cuts.where("__cut.copies > 1").isEmpty():
+        tied = F.coalesce(at & (F.col("__cut.copies") > 1), F.lit(False))
+        earlier = F.row_number().over(Window.partitionBy("source").orderBy("__key")) - 1
+        rows = rows.where(~tied).unionByName(rows.where(tied).withColumn("__earlier", earlier))
+    left = F.greatest(F.lit(0), F.col("__cut.words") - F.col("__earlier") * F.col("__size"))
+    last = F.when(F.col("__cut").isNull() | before, F.col("__size")).when(at, F.least("__size", left)).otherwise(0)
     passes = F.filter(F.concat(F.array_repeat("__size", F.col("__whole")), F.array(last.cast("long"))), lambda n: n > 0)
     words = F.split("text", r"(?<=[^\x20\x09-\x0D])(?=[\x20\x09-\x0D])")
     text = F.when(F.col("taken") < F.col("__size"), F.array_join(F.slice(words, F.lit(1), F.col("taken").cast("int")), ""))
