@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import math
+
+from pyspark.sql import functions as F
+
 from tidepool.llm.urls import WordModel, judge_urls, learn_words
 
 RULES = (("allow", "org/"), ("block", "example.org/es/"), ("block", "com/"), ("allow", "com/docs/"))
@@ -35,3 +39,15 @@ def test_rules_and_classifier(spark):
         assert (found[i].host, found[i].path, found[i].rule) == (host, path, rule)
         assert found[i].verdict == verdict if verdict else found[i].verdict in ("allow", "block")
     assert judge_urls(pages.limit(0), RULES, words).count() == 0
+
+
+def test_rare_words_count(spark):
+    """Words and tokens that occur once still decide, however many others are more frequent."""
+    many = spark.range(60_000).select(F.translate(F.col("id").cast("string"), "0123456789", "abcdefghij").alias("w"))
+    texts = many.select(F.concat_ws(" ", F.concat(F.lit("q"), "w"), F.concat(F.lit("q"), "w")).alias("text"))
+    texts = texts.unionByName(spark.createDataFrame([("zebra lotto",)], "text string"))
+    rows = [(i, f"http://a.{'org' if i % 2 else 'com'}/x") for i in range(10)] + [(10, "http://lotto.com/y"), (11, "http://zebralotto.net/")]
+    pages = spark.createDataFrame(rows, "page_id long, url string")
+    found = {r.page_id: r for r in judge_urls(pages, RULES, learn_words(texts, "text")).collect()}
+    assert len(found) == 12 and found[11].verdict == "block"
+    assert found[11].odds < math.log(6 / 7) - 0.1

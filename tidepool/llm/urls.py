@@ -9,19 +9,19 @@ from __future__ import annotations
 
 import math
 import re
-from collections.abc import Callable, Iterator, Sequence
-from dataclasses import dataclass, field
-from functools import reduce
+from collections.abc import Sequence
+from dataclasses import dataclass
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType
 
-from tidepool.llm.tables import materialize
+from tidepool.llm.tables import materialize, small_side
 
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 LONGEST_WORD = 20
+MOST_HOSTS = 200_000  # with their words, for a broadcast
 
 
 @dataclass
@@ -29,10 +29,10 @@ class WordModel:
     """Word counts for splitting names; an unknown piece costs more the longer it is."""
 
     counts: dict[str, int]
-    total: int = field(init=False)
+    total: int = 0  # of all words, also those not in ``counts``
 
     def __post_init__(self) -> None:
-        self.total = sum(self.counts.values()) + 1
+        self.total = self.total or sum(self.counts.values()) + 1
 
     def _cost(self, piece: str) -> float:
         count = self.counts.get(piece)
@@ -71,63 +71,81 @@ def matching_rule(host: str, path: str, rules: Sequence[tuple[str, str]]) -> Col
     return F.coalesce(*fits)
 
 
-def learn_words(texts: DataFrame, column: str, most: int = 50_000) -> WordModel:
-    """Counts of the ``most`` frequent words of a text column."""
+def learn_words(texts: DataFrame, column: str) -> DataFrame:
+    """``word, count`` for all words of a text column."""
     words = texts.select(F.explode(F.split(F.lower(F.col(column)), r"[^\p{L}]+")).alias("word"))
-    words = words.where(F.length("word").between(2, LONGEST_WORD)).groupBy("word").count()
-    return WordModel({r["word"]: r["count"] for r in words.orderBy(F.desc("count"), "word").limit(most).collect()})
+    return materialize(words.where(F.length("word").between(2, LONGEST_WORD)).groupBy("word").count(), "words")
 
 
-def url_words(model: WordModel) -> Callable[[Column | str, Column | str], Column]:
-    """A column function from host and path to their words. Digits only tell how many there are."""
+def _names(host: str) -> list[str]:
+    return re.findall(r"[^\W\d_]+", host)
+
+
+def host_words(hosts: DataFrame, words: DataFrame) -> DataFrame:
+    """``host, host_tokens`` for distinct ``hosts``, whose names are split with the counts of ``words``."""
+    total = (words.agg(F.sum("count")).first()[0] or 0) + 1
+
+    @F.pandas_udf(ArrayType(StringType()))
+    def pieces(hosts: pd.Series) -> pd.Series:
+        def of(name: str) -> set[str]:
+            return {name[i:j] for i in range(len(name)) for j in range(i + 2, min(i + LONGEST_WORD, len(name)) + 1)}
+
+        return pd.Series([sorted(set().union(*map(of, _names(host)))) for host in hosts], dtype=object)
 
     @F.pandas_udf(ArrayType(StringType()))
-    def tokens(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
-        known: dict[str, list[str]] = {}
-        for hosts, paths in batches:
-            if len(known) > 100_000:
-                known.clear()
-            out = []
-            for host, path in zip(hosts, paths):
-                if host not in known:
-                    names = re.findall(r"[^\W\d_]+", host)
-                    known[host] = [f"host:{w}" for name in names for w in model.split(name)]
-                parts = re.findall(r"[^\W\d_]+|\d+", path.lower())
-                out.append(known[host] + [f"path:{'0' * len(p) if p.isdigit() else p}" for p in parts])
-            yield pd.Series(out)
-
-    return tokens
-
-
-def judge_urls(pages: DataFrame, rules: Sequence[tuple[str, str]], words: WordModel, most_tokens: int = 100_000) -> DataFrame:
+    def split(hosts: pd.Series, pieces: pd.Series, counts: pd.Series) -> pd.Series:
+        out = []
+        for host, own, count in zip(hosts, pieces, counts):
+            model = WordModel(dict(zip(own, map(int, count))), total)
+            out.append([f"host:{w}" for name in _names(host) for w in model.split(name)])
+        return pd.Series(out, dtype=object)
+
+    held = materialize(hosts.select("host", F.explode_outer(pieces("host")).alias("word")), "host-pieces")
+    known = small_side(materialize(words.join(held.select("word").distinct(), "word", "left_semi"), "host-words"))
+    found = F.collect_list(F.when(F.col("count").isNotNull(), F.struct("word", "count")))
+    grouped = held.join(known, "word", "left").groupBy("host").agg(found.alias("found"))
+    return grouped.select("host", split("host", "found.word", "found.count").alias("host_tokens"))
+
+
+@F.pandas_udf(ArrayType(StringType()))
+def path_words(paths: pd.Series) -> pd.Series:
+    """Words of a path. Digits only tell how many there are."""
+    parts = (re.findall(r"[^\W\d_]+|\d+", path.lower()) for path in paths)
+    return pd.Series([[f"path:{'0' * len(p) if p.isdigit() else p}" for p in own] for own in parts], dtype=object)
+
+
+def judge_urls(pages: DataFrame, rules: Sequence[tuple[str, str]], words: DataFrame) -> DataFrame:
     """``page_id, host, path, rule, verdict, odds`` for every row of ``pages`` (page_id, url).
 
     The verdict is the longest fitting rule's; without one it is ``allow`` if naive Bayes,
-    over the ``most_tokens`` most frequent tokens of the URLs with a rule, finds that at
-    least as likely as ``block``. ``odds`` is the logarithm of that likelihood ratio. URLs
-    without a host have no token and get the more frequent verdict.
+    over all tokens of the URLs with a rule, finds that at least as likely as ``block``.
+    ``odds`` is the logarithm of that likelihood ratio. ``words`` (``word, count``) splits the
+    hosts' names. URLs without a host have no token and get the more frequent verdict.
     """
     host, path = host_and_path("url")
     rows = pages.select("page_id", host.alias("host"), path.alias("path"))
     rows = rows.withColumn("fit", matching_rule("host", "path", rules))
-    rows = materialize(rows.select("page_id", "host", "path", "fit.rule", "fit.verdict", url_words(words)("host", "path").alias("tokens")), "urls")
-
-    allowed = F.sum((F.col("verdict") == "allow").cast("long")).alias("allow")
-    blocked = F.sum((F.col("verdict") == "block").cast("long")).alias("block")
-    known = rows.where("verdict is not null")
-    urls = known.agg(F.coalesce(allowed, F.lit(0)).alias("allow"), F.coalesce(blocked, F.lit(0)).alias("block")).first()
-    counts = known.select("verdict", F.explode("tokens").alias("token")).groupBy("token").agg(allowed, blocked)
-    counts = counts.orderBy(F.desc(F.col("allow") + F.col("block")), "token").limit(most_tokens).collect()
-    all_allowed = sum(c.allow for c in counts) + len(counts) + 1
-    all_blocked = sum(c.block for c in counts) + len(counts) + 1
-    odds = {c.token: math.log((c.allow + 1) / all_allowed) - math.log((c.block + 1) / all_blocked) for c in counts}
-    prior = math.log((urls.allow + 1) / (urls.block + 1))
-
-    @F.pandas_udf("double")
-    def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        for tokens in batches:
-            yield pd.Series([prior + sum(odds.get(t, 0.0) for t in own) for own in tokens], dtype=float)
-
-    rows = rows.withColumn("odds", score("tokens"))
+    rows = materialize(rows.select("page_id", "host", "path", "fit.rule", "fit.verdict"), "urls")
+
+    # Pages with the same URL have the same tokens, so each URL is taken apart once.
+    allowed = F.coalesce(F.sum((F.col("verdict") == "allow").cast("long")), F.lit(0)).alias("allow")
+    blocked = F.coalesce(F.sum((F.col("verdict") == "block").cast("long")), F.lit(0)).alias("block")
+    urls = rows.groupBy("host", "path").agg(allowed, blocked)
+    split = small_side(materialize(host_words(rows.select("host").distinct(), words), "hosts"), MOST_HOSTS)
+    tokens = F.explode(F.concat("host_tokens", path_words("path"))).alias("token")
+    tokens = materialize(urls.join(split, "host").select("host", "path", "allow", "block", tokens), "url-tokens")
+
+    counts = tokens.groupBy("token").agg(F.sum("allow").alias("allow"), F.sum("block").alias("block"))
+    counts = materialize(counts.where("allow + block > 0"), "token-counts")
+    both = [F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in ("allow", "block")]
+    seen, pages_seen = counts.agg(*both, F.count("*").alias("tokens")).first(), rows.agg(allowed, blocked).first()
+    all_allowed, all_blocked = seen.allow + seen.tokens + 1, seen.block + seen.tokens + 1
+    prior = math.log((pages_seen.allow + 1) / (pages_seen.block + 1))
+
+    # Exact decimals: the sum doesn't depend on the order of the tokens.
+    weight = F.log((F.col("allow") + 1) / all_allowed) - F.log((F.col("block") + 1) / all_blocked)
+    weights = small_side(counts.select("token", weight.cast("decimal(20,14)").alias("weight")))
+    scores = tokens.join(weights, "token").groupBy("host", "path").agg(F.sum("weight").cast("double").alias("score"))
+    rows = rows.join(scores, ["host", "path"], "left").withColumn("odds", F.coalesce("score", F.lit(0.0)) + prior)
     guess = F.when(F.col("odds") >= 0, "allow").otherwise("block")
     return rows.select("page_id", "host", "path", "rule", F.coalesce("verdict", guess).alias("verdict"), "odds")
