@@ -6,13 +6,15 @@ Each function takes ``(spark, folder)``, reads whole tables and returns the full
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tidepool.llm.contamination import find_contamination
 from tidepool.llm.language import fit_languages, language_of
 from tidepool.llm.licenses import scan_licenses
 from tidepool.llm.mixture import mix_sources
 from tidepool.llm.near_duplicates import near_duplicates
-from tidepool.llm.tables import fold_of, read_table
+from tidepool.llm.shards import assign_shards, document_sizes
+from tidepool.llm.tables import fold_of, materialize, read_table
 from tidepool.llm.toxicity import TOXIC, fit_toxicity, toxicity_score
 from tidepool.llm.urls import judge_urls, learn_words
 
@@ -67,3 +69,11 @@ def page_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each page's URL is allowed; names are split with the words of the pages."""
     pages = read_table(spark, folder, "pages")
     return judge_urls(pages, URL_RULES, learn_words(pages, "html"))
+
+
+def document_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents in 24 shards of nearly equal bytes; equal texts share a shard."""
+    sizes = materialize(document_sizes(read_table(spark, folder, "documents")), "document-sizes")
+    placed = assign_shards(sizes, "text_hash", "size", 24)
+    law, grown = F.lit("bytes").alias("law"), F.lit(None).cast("int").alias("grown_shard")
+    return placed.select("doc_id", "size", "text_crc32", law, "shard", "slot", grown)
