@@ -5,9 +5,12 @@ Each function takes ``(spark, folder)``, reads whole tables and returns the full
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidepool.llm.alignment import align_tokens, link_scores
 from tidepool.llm.contamination import find_contamination
 from tidepool.llm.language import fit_languages, language_of
 from tidepool.llm.licenses import scan_licenses
@@ -77,3 +80,15 @@ def document_shards(spark: SparkSession, folder: str) -> DataFrame:
     placed = assign_shards(sizes, "text_hash", "size", 24)
     law, grown = F.lit("bytes").alias("law"), F.lit(None).cast("int").alias("grown_shard")
     return placed.select("doc_id", "size", "text_crc32", law, "shard", "slot", grown)
+
+
+def token_alignment(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of two vocabularies line up in every document. The vocabularies lie in the
+    folder that ``TOKENIZER_DIR`` names."""
+    files = (os.path.join(os.environ["TOKENIZER_DIR"], name) for name in ("byte_bpe_50k.json", "piece_bpe_32k.model"))
+    aligned = align_tokens(read_table(spark, folder, "documents").select("doc_id", "text"), *files)
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2(F.col("groups").cast("binary"), 256)).alias("groups_sha256")
+    counts = ("n_a", "n_b", "n_groups", "n_links", "n_shared")
+    aligned = aligned.select(F.monotonically_increasing_id().alias("row"), "doc_id", *counts, digest, "links")
+    scores = link_scores(materialize(aligned, "aligned-tokens"))
+    return scores.select("doc_id", *counts, "n_best", "count_sum", "groups_sha256")
