@@ -57,7 +57,8 @@ class Stage:
     * ``append`` / ``update`` - as for single-stage jobs;
     * ``foreach`` - ``transform(previous_output, out_path, progress_path)``
       returns a ``foreachBatch`` function that appends emissions (with
-      ``_batch_id``) to ``out_path``;
+      ``_batch_id``) to ``out_path``; the latest emission per key counts;
+    * ``added`` - the same, but the emissions of a key add up;
     * ``arrival`` - ``transform`` runs on each micro-batch as a static DataFrame
       with the largest event time of all earlier micro-batches (see
       :func:`tidepool.streaming.progress.arrival_batch_writer`); its rows are
@@ -160,9 +161,10 @@ def start_stages(
         _make_folder(spark, out_path)  # the next stage may start before this one writes
         source = _stage_input(spark, stage, landing_dir, previous, max_files_per_trigger)
         ckpt = f"{checkpoint_dir}/{stage.name}"
-        if stage.mode == "foreach":
+        if stage.mode in ("foreach", "added"):
+            rows = stage.prepare(source) if stage.prepare else source
             writer = (
-                source.writeStream.queryName(f"{job.name}_{stage.name}")
+                rows.writeStream.queryName(f"{job.name}_{stage.name}")
                 .option("checkpointLocation", ckpt)
                 .foreachBatch(stage.transform(previous, out_path, f"{ckpt}_progress"))
             )
@@ -237,15 +239,17 @@ def run_available(
 
 
 def read_output(spark: SparkSession, job: StreamJob, output_dir: str, name: str = "result") -> DataFrame:
-    """The job's table: committed rows (append), or the latest emission per key (update)."""
+    """The job's table: committed rows (append), the latest emission per key (update), or the sum of
+    a key's emissions (added)."""
     table = spark.read.parquet(f"{output_dir}/{name}")
     mode = job.stages[-1].mode if job.stages else job.mode
     if name in job.side_keys:
         return table.dropDuplicates(list(job.side_keys[name]))
-    if mode == "append" or name != "result":
-        return table
-    if mode not in ("update", "foreach"):
+    if mode not in ("update", "foreach", "added") or name != "result":
         return table
     values = [c for c in table.columns if c not in (*job.keys, "_batch_id")]
+    if mode == "added":
+        once = table.dropDuplicates([*job.keys, "_batch_id"])  # a repeated micro-batch adds nothing
+        return once.groupBy(*job.keys).agg(*[F.sum(c).alias(c) for c in values])
     latest = table.groupBy(*job.keys).agg(F.max_by(F.struct(*values), "_batch_id").alias("_v"))
     return latest.select(*job.keys, *[F.col(f"_v.{c}").alias(c) for c in values]).dropna("all", subset=values)
