@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import random
+from collections import Counter
+
 import pytest
 
 from tests.sql_check import assert_matches_sql
@@ -55,3 +58,27 @@ def test_break_in_takes_any_list_of_steps(spark):
     assert [r["first_seq"] for r in logins.login_break_ins(attempts).collect()] == [1]
     longer = logins.login_break_ins(attempts, ("fail", "fail", "fail", "success"))
     assert [(r["first_seq"], r["success_seq"]) for r in longer.collect()] == [(0, 3)]
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_visits(spark, data_root, results_dir, folder):
+    source = f"{data_root}/{folder}"
+    assert assert_matches_sql(visitors.visitor_visits_job(spark, source, results_dir), source, visitors.VISITOR_VISITS_SQL) > 0
+
+
+@pytest.mark.parametrize("tracked", [10_000, 1_500])
+def test_busiest_visitors_stay_within_their_error(spark, tracked):
+    # Made up for the test: 20,000 visitors in one hour, a few of them busy, and a quiet hour.
+    rng = random.Random(7)
+    users = [rng.randrange(20_000) for _ in range(60_000)] + [u for u in range(5) for _ in range(900 - 100 * u)]
+    rng.shuffle(users)
+    rows = [(i, u, 0, 0, None, 7200 + i % 3600) for i, u in enumerate(users)] + [(i, u, 0, 0, None, 3) for i, u in enumerate([8, 9, 9, 7])]
+    got = visitors.busiest_visitors(spark.createDataFrame(rows, USER_BEHAVIOR).repartition(6), tracked=tracked).collect()
+    exact, total = Counter(users), len(users)
+    busy = sorted((r for r in got if r.window_end.hour == 3), key=lambda r: r["rank"])
+    assert [r.user_id for r in busy] == [0, 1, 2] and [r["rank"] for r in busy] == [1, 2, 3]
+    for r in busy:
+        assert abs(exact[r.user_id] - r.events_est) <= r.max_error
+        assert r.max_error <= total / (1_000 if tracked == 10_000 else 500)
+    quiet = sorted((r["rank"], r.user_id, r.events_est, r.max_error) for r in got if r.window_end.hour == 1)
+    assert quiet == [(1, 9, 2, 0), (2, 7, 1, 0), (3, 8, 1, 0)]

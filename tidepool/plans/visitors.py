@@ -1,11 +1,15 @@
-"""What visitors do over time: retention, the way to a purchase, and the ads behind it."""
+"""What visitors do over time: visits, retention, the way to a purchase, and the ads behind it."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Iterator
+
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from tidepool.functions.time import floor_to, seconds_ts
 from tidepool.operators.ordered import block_of, running_aggregate
+from tidepool.operators.table_functions import apply_in_order
 from tidepool.sinks.tables import publish
 from tidepool.sources.tables import read_table
 
@@ -76,6 +80,65 @@ def ad_conversions(events: DataFrame, clicks: DataFrame, within: int = DAY) -> D
     )
 
 
+VISIT_GAP = 1_800  # most seconds between two events of a visit
+VISITS = (
+    "user_id long, visit_no long, first_ts long, last_ts long, events long, page_views long, purchases long, "
+    "landing_item long, exit_item long"
+)
+
+
+class Visits:
+    """One row per visit of a visitor, from the visitor's events in order."""
+
+    def __init__(self) -> None:
+        self.number, self.visit = 0, None
+
+    def eval(self, event: Row) -> Iterator[tuple]:
+        user, ts, item, behavior = event["user_id"], event["ts"], event["item_id"], event["behavior"]
+        if self.visit is None or ts - self.visit[3] > VISIT_GAP:
+            yield from self.terminate()
+            self.number += 1
+            self.visit = [user, self.number, ts, ts, 0, 0, 0, item, item]
+        self.visit[3], self.visit[8] = ts, item
+        self.visit[4] += 1
+        self.visit[5] += behavior == "pv"
+        self.visit[6] += behavior == "buy"
+
+    def terminate(self) -> Iterator[tuple]:
+        if self.visit is not None:
+            yield tuple(self.visit)
+
+
+def visitor_visits(events: DataFrame, function: type = Visits, schema: str = VISITS) -> DataFrame:
+    """Rows that ``function`` makes of each visitor's events in the order of ``ts`` and ``seq``."""
+    needed = events.select("user_id", "ts", "seq", "item_id", "behavior")
+    return apply_in_order(needed, ["user_id"], ["ts", "seq"], function, schema)
+
+
+def busiest_visitors(events: DataFrame, n: int = 3, tracked: int = 10_000) -> DataFrame:
+    """The ``n`` visitors with the most events in each hour, from a sketch of fixed size per hour.
+
+    The sketch follows the ``tracked`` most frequent visitors and is combined before the shuffle. It
+    counts exactly while an hour has no more visitors than that. Beyond, an estimate may be too high
+    by up to ``max_error``: 3.5 / S of the hour's events, S being the sketch's size, which is the
+    power of two that ``tracked`` fills to three quarters at most.
+    """
+    size = 1 << (tracked * 4 // 3 - 1).bit_length()
+    hour = floor_to("ts", 3600)
+    sketched = events.groupBy(hour.alias("start")).agg(
+        F.expr(f"approx_top_k(user_id, {n}, {tracked})").alias("top"), F.count(F.lit(1)).alias("total")
+    )
+    best = F.array_sort("top", lambda a, b: F.when(a["count"] != b["count"], F.sign(b["count"] - a["count"])).otherwise(F.sign(a["item"] - b["item"])).cast("int"))
+    ranked = sketched.select("start", "total", F.posexplode(best).alias("place", "visitor"))
+    return ranked.select(
+        seconds_ts(F.col("start") + 3600).alias("window_end"),
+        (F.col("place") + 1).alias("rank"),
+        F.col("visitor.item").alias("user_id"),
+        F.col("visitor.count").alias("events_est"),
+        F.floor(F.col("total") * 3.5 / size).cast("long").alias("max_error"),
+    )
+
+
 # ------------------------------------------------------------------------- jobs
 
 
@@ -94,8 +157,35 @@ def ad_conversions_job(spark: SparkSession, source_dir: str, results_dir: str |
     return publish(spark, "ad_conversions", {"result": ad_conversions(events, clicks)}, results_dir)
 
 
+def visitor_visits_job(spark: SparkSession, source_dir: str, results_dir: str | None = None) -> DataFrame:
+    visits = visitor_visits(read_table(spark, source_dir, "user_behavior"))
+    times = {"visit_start": seconds_ts("first_ts"), "visit_end": seconds_ts("last_ts")}
+    visits = visits.withColumns(times).select(
+        "user_id", "visit_no", *times, "events", "page_views", "purchases", "landing_item", "exit_item"
+    )
+    return publish(spark, "visitor_visits", {"result": visits}, results_dir)
+
+
+def busiest_visitors_job(spark: SparkSession, source_dir: str, results_dir: str | None = None) -> DataFrame:
+    events = read_table(spark, source_dir, "user_behavior")
+    return publish(spark, "busiest_visitors", {"result": busiest_visitors(events)}, results_dir)
+
+
 # ---------------------------------------------------------------- expected-result SQL
 
+VISITOR_VISITS_SQL = """
+WITH gaps AS (
+  SELECT *, ts - lag(ts) OVER (PARTITION BY user_id ORDER BY ts, seq) <= 1800 AS joined FROM user_behavior
+), numbered AS (
+  SELECT *, count(*) FILTER (WHERE joined IS NOT TRUE) OVER (PARTITION BY user_id ORDER BY ts, seq) AS visit_no FROM gaps
+)
+SELECT user_id, visit_no, make_timestamp(min(ts) * 1000000) AS visit_start, make_timestamp(max(ts) * 1000000) AS visit_end,
+       count(*) AS events, count(*) FILTER (WHERE behavior = 'pv') AS page_views,
+       count(*) FILTER (WHERE behavior = 'buy') AS purchases, arg_min(item_id, (ts, seq)) AS landing_item,
+       arg_max(item_id, (ts, seq)) AS exit_item
+FROM numbered GROUP BY user_id, visit_no
+"""
+
 VISITOR_RETENTION_SQL = """
 WITH days AS (
   SELECT DISTINCT user_id, CAST(make_timestamp(ts * 1000000) AS DATE) AS day FROM user_behavior
