@@ -2,12 +2,18 @@
 
 from __future__ import annotations
 
+import itertools
 import random
 
+import numpy as np
+import pyarrow as pa
+from hypothesis import given
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from tidepool.llm.language import fit_languages, language_of
+from tidepool.llm.language import fit_languages, language_of, presence
 from tidepool.llm.toxicity import TOXIC, fit_toxicity, fold, toxicity_score
+from tidepool.llm.words import text_buffer
 
 SYLLABLES = {"aa": ["ba", "lo", "mi", "tu"], "bb": ["sch", "ung", "eit", "ver"], "cc": ["é", "eau", "ou", "ç"]}
 
@@ -59,3 +65,21 @@ def test_toxicity_of_unseen_texts(spark):
     assert max(score[900], score[901], score[902]) < TOXIC
     unlearned = fit_toxicity(docs.limit(0).select("doc_id", "toxic"), docs.drop("toxic"))
     assert docs.select(toxicity_score(unlearned)("text").alias("s")).where(F.col("s") >= TOXIC).count() == 0
+
+
+@given(st.lists(st.text("a1 é.", max_size=12), min_size=1, max_size=6))
+def test_texts_beside_it_do_not_change_a_text(texts):
+    together = presence(*text_buffer(pa.array(texts)))
+    alone = [presence(*text_buffer(pa.array([text])))[0] for text in texts]
+    assert (together == np.array(alone)).all()
+
+
+def test_every_telling_word_enters_the_lexicon(spark):
+    # Made-up words, each in many toxic texts and in no clean one.
+    rng = random.Random(9)
+    insults = ["".join(p) + "ka" for p in itertools.product("bcdfghkmnprs", "aeiou", "bcdfghkmnprs", "aeiou")][:2_400]
+    rows = [(i, " ".join(rng.sample(insults, 600)) if i % 2 else "a fine day " * 40, i % 2) for i in range(160)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    weights = fit_toxicity(docs.select("doc_id", "toxic"), docs).weights
+    words = {fold(w).strip() for w in insults}
+    assert len(weights) >= 2_400 and words <= {term.strip() for term in weights} | {w for w in words if w[:4] in weights}

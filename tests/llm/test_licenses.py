@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+import time
 
 from tidepool.llm.licenses import PHRASES, scan_licenses
 
@@ -24,6 +25,14 @@ TEXTS = [
 ]
 
 
+def test_a_text_full_of_licence_words(spark):
+    text = "apache license " * 250_000 + "licensed under the apache license version 2 0"
+    started = time.monotonic()
+    found = scan_licenses(spark.createDataFrame([(1, text)], "doc_id long, text string")).first()
+    assert found.n_words == 500_008 and found.labels == "apache-2.0" and found.score == 1
+    assert time.monotonic() - started < 60
+
+
 def test_phrases_and_templates(spark):
     docs = spark.createDataFrame([(i, t, "x") for i, t in enumerate(TEXTS)], "doc_id long, text string, words string")
     found = {r.doc_id: r for r in scan_licenses(docs).collect()}

@@ -38,6 +38,7 @@ def presence(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     codes = _FOLD[data].astype(np.uint32)
     repeat = np.zeros(len(codes), dtype=bool)
     repeat[1:] = (codes[1:] == 32) & (codes[:-1] == 32)
+    repeat[offsets[:-1][offsets[:-1] < len(codes)]] = False  # what stands before a text is another text
     owner = np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))[~repeat]
     codes = codes[~repeat]
     out = np.zeros((len(offsets) - 1, BUCKETS), dtype=np.uint8)

@@ -73,16 +73,19 @@ def _best_share(begins: str, template: str, phrase: str, agree: int) -> Column:
     wording = template.split()
     offset = template[: template.index(phrase)].count(" ")
 
-    def sure(begin: Column) -> Column:
-        votes = F.size(F.filter(begins, lambda other: other == begin))
+    # In order, a beginning with enough votes equals the one that many places further on.
+    ordered = F.sort_array(begins)
+    agreed = F.zip_with(ordered, F.slice(ordered, F.lit(agree), F.greatest(F.size(ordered), F.lit(0))), lambda a, b: F.when(a == b, a))
+
+    def in_place(begin: Column) -> Column:
         at = begin + offset
-        return (votes >= agree) & (at >= 0) & _phrase_at(F.greatest(at, F.lit(0)), phrase)
+        return (at >= 0) & _phrase_at(F.greatest(at, F.lit(0)), phrase)
 
     def share(begin: Column) -> Column:
         standing = [F.when(begin + i >= 0, F.get("words", F.greatest(begin + i, F.lit(0)))) == word for i, word in enumerate(wording)]
         return sum((F.coalesce(s, F.lit(False)).cast("int") for s in standing), F.lit(0)) / len(wording)
 
-    return F.coalesce(F.array_max(F.transform(F.filter(F.array_distinct(begins), sure), share)), F.lit(0.0))
+    return F.coalesce(F.array_max(F.transform(F.filter(F.array_distinct(F.array_compact(agreed)), in_place), share)), F.lit(0.0))
 
 
 def scan_licenses(docs: DataFrame, agree: int = 2) -> DataFrame:

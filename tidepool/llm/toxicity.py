@@ -109,14 +109,13 @@ def fit_toxicity(
     labelled: DataFrame,
     docs: DataFrame,
     max_rows: int = 12_000,
-    max_terms: int = 2_000,
     exceptions: Sequence[str] = EXCEPTIONS,
 ) -> ToxicityModel:
     """Learn the lexicon from ``labelled`` (``doc_id``, ``toxic``) and the texts of ``docs``.
 
     At most ``max_rows`` labelled documents, drawn by a hash of their ids, are read. An entry
     is the shortest word beginning, or a whole word, that toxic texts hold at least eight
-    times as often as clean ones, too often for chance; the heaviest ``max_terms`` stay.
+    times as often as clean ones, too often for chance.
     """
     drawn = labelled.where("toxic is not null and doc_id is not null").select("doc_id", F.col("toxic").cast("int"))
     drawn = materialize(drawn.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows), "labelled")
@@ -140,14 +139,11 @@ def fit_toxicity(
         .where(evidence >= LEAST_EVIDENCE)
         .select("term", weight.alias("weight"))
         .where(F.col("weight") >= math.log(8))
-        .orderBy(F.desc("weight"), "term")
-        .limit(4 * max_terms)
         .collect()
     )
     for term, value in sorted((r.term, r.weight) for r in terms):
         if not any(term[:n] in model.weights for n in PREFIXES if n < len(term)):
             model.weights[term] = value
-    model.weights = dict(sorted(model.weights.items(), key=lambda x: (-x[1], x[0]))[:max_terms])
 
     def sums(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         automaton = model.automaton()

@@ -20,7 +20,7 @@ from pyspark.sql.types import ArrayType, StringType
 from tidepool.llm.tables import materialize, small_side
 
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
-LONGEST_WORD = 20
+LONGEST_WORD = 63  # a name in a host has no more letters
 MOST_HOSTS = 200_000  # with their words, for a broadcast
 
 
