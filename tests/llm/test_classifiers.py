@@ -78,8 +78,9 @@ def test_every_telling_word_enters_the_lexicon(spark):
     # Made-up words, each in many toxic texts and in no clean one.
     rng = random.Random(9)
     insults = ["".join(p) + "ka" for p in itertools.product("bcdfghkmnprs", "aeiou", "bcdfghkmnprs", "aeiou")][:2_400]
-    rows = [(i, " ".join(rng.sample(insults, 600)) if i % 2 else "a fine day " * 40, i % 2) for i in range(160)]
+    quarters = [" ".join(insults[i::4]) for i in range(4)]
+    rows = [(i, rng.choice(["a fine day ", "so it goes "]) * 40 + quarters[i // 2 % 4] * (i % 2), i % 2) for i in range(160)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
     weights = fit_toxicity(docs.select("doc_id", "toxic"), docs).weights
     words = {fold(w).strip() for w in insults}
-    assert len(weights) >= 2_400 and words <= {term.strip() for term in weights} | {w for w in words if w[:4] in weights}
+    assert len(weights) >= 2_400 and all(w[:4] in weights for w in words)
