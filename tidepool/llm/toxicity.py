@@ -33,6 +33,7 @@ LOOKALIKES = dict(zip("авекмнорстухѕіјԁαβεηικνορτυχ
 
 PREFIXES = range(4, 9)
 LEAST_EVIDENCE = 8.0
+COUNTED_TOGETHER = 250  # texts whose terms a task holds in memory
 TOXIC = 0.3  # a document counts as toxic from this score on
 
 
@@ -94,8 +95,8 @@ def _sums(texts: Sequence[str | None], automaton: ahocorasick.Automaton) -> np.n
 
 
 def _term_counts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """In how many toxic and clean texts of the batch each word and word beginning stands."""
-    for batch in batches:
+    """In how many toxic and clean texts each word and word beginning stands, for some texts at a time."""
+    for batch in (b.iloc[i : i + COUNTED_TOGETHER] for b in batches for i in range(0, len(b), COUNTED_TOGETHER)):
         counts = {0: Counter(), 1: Counter()}
         for text, toxic in zip(batch["text"], batch["toxic"]):
             words = set(fold(text).split())
