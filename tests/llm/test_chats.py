@@ -39,3 +39,10 @@ def test_odd_rows(spark):
     found = {r.conv_id: r.n_turns for r in render_conversations(turns).groupBy("conv_id").sum("n_turns").withColumnRenamed("sum(n_turns)", "n_turns").collect()}
     assert found == {None: 2, 1: 2}
     assert render_conversations(turns.limit(0)).count() == 0
+
+
+def test_turns_without_a_conversation_stay_apart(spark):
+    """The turns are made up for the test."""
+    turns = spark.range(50_000).selectExpr("cast(null as long) conv_id", "id % 4 turn", "'user' role", "concat('q', id) text")
+    got = render_conversations(turns.unionByName(turns.limit(10)))
+    assert got.selectExpr("count(*)", "max(n_turns)", "max(length(text))").first()[:] == (50_000, 1, len("<|im_start|>user\nq49999<|im_end|>\n"))

@@ -47,7 +47,7 @@ def _prefix_hashes(turns: DataFrame) -> DataFrame:
 
 def _with_part(rows: DataFrame, parts: DataFrame) -> DataFrame:
     parts = parts.withColumnsRenamed({"conv_id": "of", "part": "number"})
-    same = F.col("conv_id").eqNullSafe(F.col("of")) & (F.col("part") == F.col("number"))
+    same = (F.col("conv_id") == F.col("of")) & (F.col("part") == F.col("number"))
     return rows.join(parts, same).drop("of", "number")
 
 
@@ -63,19 +63,23 @@ def render_conversations(turns: DataFrame) -> DataFrame:
 
     Returns ``conv_id, part, n_turns, text``; the texts of a conversation's parts, in order,
     make its transcript. Of equal conversations the smallest conv_id stays. Repeated rows
-    count once; several texts for one turn follow each other by role and text; rows without
-    a conv_id form one conversation, and turns without a number come first.
+    count once; several texts for one turn follow each other by role and text; turns without
+    a number come first. Nothing tells which turns without a conv_id belong together, so each
+    of them is a transcript of its own.
     """
-    rows = materialize(_prefix_hashes(turns), "turns")
+    loose = turns.where("conv_id is null").select("conv_id", "turn", "role", "text").distinct()
+    rows = materialize(_prefix_hashes(turns.where("conv_id is not null")), "turns")
     ends = rows.groupBy("conv_id").agg(F.max("place").alias("place"), F.max_by(F.struct("a", "b"), "place").alias("end"))
     ends = materialize(ends.select("conv_id", "place", "end.a", "end.b"), "ends")
     key = ["place", "a", "b"]
     # Beginnings of longer conversations: every hash but a conversation's last.
     last = ends.select(F.col("conv_id").alias("of"), F.col("place").alias("last"))
-    inner = rows.join(last, F.col("conv_id").eqNullSafe(F.col("of"))).where("place < last").select(*key).distinct()
+    inner = rows.join(last, F.col("conv_id") == F.col("of")).where("place < last").select(*key).distinct()
     whole = ends.join(inner, key, "left_anti").groupBy(*key).agg(F.min("conv_id").alias("keep"))
-    kept = rows.join(whole.select("keep"), F.col("conv_id").eqNullSafe(F.col("keep")), "left_semi")
+    kept = rows.join(whole.select("keep"), F.col("conv_id") == F.col("keep"), "left_semi")
     line = F.struct("place", render_turn(F.col("role"), F.col("text")).alias("line"))
-    return kept.groupBy("conv_id", "part").agg(
+    transcripts = kept.groupBy("conv_id", "part").agg(
         F.count("*").alias("n_turns"), F.array_join(F.transform(F.array_sort(F.collect_list(line)), lambda x: x["line"]), "").alias("text")
     )
+    single = loose.select("conv_id", F.lit(0).cast("long").alias("part"), F.lit(1).cast("long").alias("n_turns"), render_turn(F.col("role"), F.col("text")).alias("text"))
+    return transcripts.unionByName(single)
