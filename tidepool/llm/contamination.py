@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType
 
 from tidepool.llm.tables import materialize, small_side
-from tidepool.llm.words import LOWER, document_ranges, find_words, hash_sequences, hash_words, mix, text_buffer, windows
+from tidepool.llm.words import LOWER, PIECE, document_ranges, find_words, hash_sequences, hash_words, mix, text_buffer, windows
 
 #: Units that count as a placeholder after a number.
 UNITS = (
@@ -115,7 +115,7 @@ def _window_table(texts: DataFrame, key: str, size: int, wanted: Broadcast | Non
         bits = None if wanted is None else np.unpackbits(wanted.value).astype(bool)
         for batch in batches:
             data, offsets = text_buffer(batch.column(1))
-            for first, end in document_ranges(offsets):
+            for first, end in document_ranges(offsets, PIECE // 2):
                 at = offsets[first : end + 1]
                 found = template_windows(data[at[0] : at[-1]], at - at[0], size)
                 hit = slice(None) if bits is None else bits[(found["window"] % np.uint64(len(bits))).astype(np.int64)]
@@ -161,7 +161,7 @@ def _whole_items(items: DataFrame) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             data, offsets = text_buffer(batch.column(1))
-            for first, end in document_ranges(offsets):
+            for first, end in document_ranges(offsets, PIECE // 2):
                 at = offsets[first : end + 1]
                 document, value, unspaced = plain_words(data[at[0] : at[-1]], at - at[0])
                 held, begin, length = np.unique(document, return_index=True, return_counts=True)
@@ -187,7 +187,7 @@ def _sequences(docs: DataFrame, lengths: list[int], wanted: Broadcast) -> DataFr
         bits = np.unpackbits(wanted.value).astype(bool)
         for batch in batches:
             data, offsets = text_buffer(batch.column(1))
-            for first, end in document_ranges(offsets):
+            for first, end in document_ranges(offsets, PIECE // 2):
                 at = offsets[first : end + 1]
                 document, value, _ = plain_words(data[at[0] : at[-1]], at - at[0])
                 for length in lengths:
