@@ -95,6 +95,15 @@ def test_lateness_classes(spark):
     assert got == {0: "on_time", 1: "on_time", 2: "late", 3: "on_time", 4: "too_late", 5: "on_time"}
 
 
+def test_outputs_share_one_table_of_parsed_lines(spark, data_root, results_dir):
+    source = f"{data_root}/odd"
+    lines = sensors.read_parsed_lines(spark, source, "some_report", results_dir)
+    for output, sql in ((sensors.sensor_rejects, sensors.SENSOR_REJECTS_SQL), (sensors.count_window, sensors.COUNT_WINDOW_SQL)):
+        result = output(lines)
+        assert_matches_sql(result, source, sql)
+        assert all("some_report_lines" in path for path in result.inputFiles())
+
+
 def test_report_job_writes_side_outputs(spark, data_root, results_dir):
     got = sensors.sensor_window_report_job(spark, f"{data_root}/sf0.01", results_dir)
     assert_matches_sql(got, f"{data_root}/sf0.01", sensors.SENSOR_WINDOW_REPORT_SQL)

@@ -20,7 +20,7 @@ from pyspark.sql.types import LongType
 
 from tidepool.functions.hashing import bitmap_offsets_pandas
 from tidepool.operators.udf import accumulate, apply_to_windows, map_with_lifecycle, scalar
-from tidepool.plans.sensors import READINGS_CTE, INGEST_SENSOR_LINES_SQL, readings, sensor_rejects
+from tidepool.plans.sensors import READINGS_CTE, INGEST_SENSOR_LINES_SQL, read_parsed_lines, readings, sensor_rejects
 from tidepool.plans.traffic import page_views_only
 from tidepool.sinks.tables import publish, publish_all
 from tidepool.sources.lines import HEIGHT_TEXT, SECONDS_TEXT
@@ -175,7 +175,7 @@ FROM readings GROUP BY sensor_id
 
 
 def udaf_accumulate_job(spark: SparkSession, source_dir: str, results_dir: str | None = None) -> DataFrame:
-    lines = read_table(spark, source_dir, "sensor_feed")
+    lines = read_parsed_lines(spark, source_dir, "udaf_accumulate", results_dir)
     outputs = {"rejects": sensor_rejects(lines), "result": level_stats(lines)}
     return publish_all(spark, "udaf_accumulate", outputs, results_dir)["result"]
 
@@ -234,7 +234,7 @@ def window_highlights(lines: DataFrame, events: DataFrame) -> DataFrame:
 
 
 def udf_window_job(spark: SparkSession, source_dir: str, results_dir: str | None = None) -> DataFrame:
-    lines = read_table(spark, source_dir, "sensor_feed")
+    lines = read_parsed_lines(spark, source_dir, "udf_window", results_dir)
     events = read_table(spark, source_dir, "user_behavior")
     outputs = {"rejects": sensor_rejects(lines), "result": window_highlights(lines, events)}
     return publish_all(spark, "udf_window", outputs, results_dir)["result"]

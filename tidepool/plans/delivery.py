@@ -16,7 +16,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidepool.plans.sensors import READINGS_CTE, readings, sensor_rejects
+from tidepool.plans.sensors import READINGS_CTE, read_parsed_lines, readings, sensor_rejects
 from tidepool.plans.text import message_records
 from tidepool.sinks.external import deliver_messages, index_documents, json_documents, latest_per_field, upsert_hash
 from tidepool.sinks.tables import publish_all
@@ -56,7 +56,7 @@ def sink_hash_records_job(
     results_dir: str | None = None,
     client_factory: Callable[[], Any] | None = None,
 ) -> DataFrame:
-    lines = read_table(spark, source_dir, "sensor_feed")
+    lines = read_parsed_lines(spark, source_dir, "sink_hash_records", results_dir)
     written = publish_all(
         spark, "sink_hash_records", {"rejects": sensor_rejects(lines), "result": sensor_hash_fields(lines)}, results_dir
     )

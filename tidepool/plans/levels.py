@@ -7,9 +7,8 @@ from pyspark.sql import functions as F
 
 from tidepool.functions.time import seconds_ts
 from tidepool.operators.reductions import aggregate, sliding_reductions
-from tidepool.plans.sensors import READINGS_CTE, readings, sensor_rejects
+from tidepool.plans.sensors import READINGS_CTE, read_parsed_lines, readings, sensor_rejects
 from tidepool.sinks.tables import publish
-from tidepool.sources.tables import read_table
 
 
 def sensor_level_extremes(lines: DataFrame, size: int = 3600, slide: int = 5) -> DataFrame:
@@ -30,7 +29,7 @@ def sensor_level_extremes(lines: DataFrame, size: int = 3600, slide: int = 5) ->
 
 
 def sensor_level_extremes_job(spark: SparkSession, source_dir: str, results_dir: str | None = None) -> DataFrame:
-    lines = read_table(spark, source_dir, "sensor_feed")
+    lines = read_parsed_lines(spark, source_dir, "sensor_level_extremes", results_dir)
     outputs = {"result": sensor_level_extremes(lines), "rejects": sensor_rejects(lines)}
     return publish(spark, "sensor_level_extremes", outputs, results_dir)
 

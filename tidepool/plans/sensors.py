@@ -1,7 +1,7 @@
 """Water-level sensor analyses over raw ``sensor_feed`` lines.
 
-Every job parses the raw lines (comma or space separated), sends lines that do
-not parse to a rejects table with their ``line_no``, and works on the accepted
+Every job parses the raw lines (comma or space separated) once, into a table that all
+its outputs are made from. It sends lines that do not parse to a rejects table with their ``line_no``, and works on the accepted
 readings: per-sensor sums and aggregates, event-time and arrival-time windows,
 sessions, count windows, watermark and lateness reports, the late-data window
 report with its too-late side output, follow-up timers and rising-level alarms.
@@ -19,7 +19,7 @@ from tidepool.functions.time import floor_to, seconds_ts
 from tidepool.operators.ordered import block_of, neighbour, prior_max, row_numbers, running_aggregate
 from tidepool.operators.progress import LATE, ON_TIME, TOO_LATE, lateness, with_watermark
 from tidepool.operators.windows import expanded_windows
-from tidepool.sinks.tables import publish_all
+from tidepool.sinks.tables import publish, publish_all
 from tidepool.sources.lines import accepted, parse_sensor_lines, rejected
 from tidepool.sources.tables import read_table
 
@@ -37,13 +37,18 @@ def height_sum(c: Column | str = "height") -> Column:
     return F.sum(h.cast("decimal(38,12)")).cast("double")
 
 
+def parsed_lines(lines: DataFrame) -> DataFrame:
+    """Lines with their fields. Lines that come from a table of parsed ones stay as they are."""
+    return lines if "accepted" in lines.columns else parse_sensor_lines(lines)
+
+
 def readings(lines: DataFrame) -> DataFrame:
     """Accepted readings: ``line_no, received_at, sensor_id, ts, height``."""
-    return accepted(parse_sensor_lines(lines)).select("line_no", "received_at", "sensor_id", "ts", "height", "line")
+    return accepted(parsed_lines(lines)).select("line_no", "received_at", "sensor_id", "ts", "height", "line")
 
 
 def sensor_rejects(lines: DataFrame) -> DataFrame:
-    return rejected(parse_sensor_lines(lines), "line_no")
+    return rejected(parsed_lines(lines), "line_no")
 
 
 # ------------------------------------------------------------------ plain reports
@@ -360,8 +365,14 @@ def rising_level_alarms(lines: DataFrame, rise_window: int = RISE_WINDOW) -> Dat
 # ------------------------------------------------------------------------- jobs
 
 
+def read_parsed_lines(spark: SparkSession, source_dir: str, query: str, results_dir: str | None = None) -> DataFrame:
+    """The sensor feed, parsed once for all outputs of ``query`` and read back from the table of parsed lines."""
+    parsed = parse_sensor_lines(read_table(spark, source_dir, "sensor_feed"))
+    return publish(spark, f"{query}_lines", {"result": parsed}, results_dir)
+
+
 def _run(spark: SparkSession, source_dir: str, query: str, transform, results_dir: str | None, **side) -> DataFrame:
-    lines = read_table(spark, source_dir, "sensor_feed")
+    lines = read_parsed_lines(spark, source_dir, query, results_dir)
     outputs = {"rejects": sensor_rejects(lines)}
     outputs.update({name: fn(lines) for name, fn in side.items()})
     outputs["result"] = transform(lines)
