@@ -62,3 +62,15 @@ def test_conversions_equal_the_whole_tables(spark, tmp_path):
         query.awaitTermination()
     want = ad_conversions(spark.createDataFrame(events, USER_BEHAVIOR), spark.createDataFrame(clicks, AD_CLICK_LOG))
     assert sorted(conversions.read_ad_conversions(spark, out).collect()) == sorted(want.collect())
+
+
+def test_a_click_of_any_lateness_takes_over_the_credit(spark, tmp_path):
+    landings, out, checkpoint = [str(tmp_path / part) for part in ("clicks", "events")], str(tmp_path / "out"), str(tmp_path / "checkpoint")
+    clicks = [(0, 1, 10, "North", None, DAY0), (1, 1, 20, "North", None, DAY0 + 9 * 86_400), (2, 1, 30, "North", None, DAY0 + 50)]
+    buys = [(i, 1, 1, 1, "buy", DAY0 + t) for i, t in enumerate((60, 60, 86_400, 86_450, 86_451))]
+    for landing, rows, schema in ((landings[0], clicks[:2], AD_CLICK_LOG), (landings[1], buys, USER_BEHAVIOR)):
+        spark.createDataFrame(rows, schema).coalesce(1).write.parquet(f"{landing}/0")
+    for purchases in ({10: 3, 20: 0}, {10: 0, 20: 0, 30: 4}):
+        conversions.start_ad_conversions(spark, *(f"{landing}/*" for landing in landings), out, checkpoint).awaitTermination()
+        assert {r.ad_id: r.purchases for r in conversions.read_ad_conversions(spark, out).collect()} == purchases
+        spark.createDataFrame(clicks[2:], AD_CLICK_LOG).coalesce(1).write.mode("ignore").parquet(f"{landings[0]}/1")
