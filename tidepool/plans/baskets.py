@@ -15,6 +15,9 @@ BASKET = ["user_id", "day"]
 #: How much a visitor's view, cart or purchase of an item says about their taste.
 INTEREST = {"pv": 1.0, "cart": 3.0, "buy": 5.0}
 
+#: So many of the visitors' tastes fit a task's memory when their similar items, up to 20 each, are spread out.
+TASTES_PER_TASK = 100_000
+
 
 def purchase_baskets(events: DataFrame) -> DataFrame:
     """``user_id, day, item_id, baskets`` for the different items that a visitor buys on a UTC day;
@@ -65,12 +68,21 @@ def similar_items(events: DataFrame, near: int = 5, n: int = 20) -> DataFrame:
     pairs = pairs.where("item_id <> other_id")
     pairs = pairs.select(F.least("item_id", "other_id").alias("item_id"), F.greatest("item_id", "other_id").alias("other_id"))
     counted = pairs.groupBy("item_id", "other_id").agg(F.count(F.lit(1)).alias("times"))
-    both = counted.unionByName(counted.select(F.col("other_id").alias("item_id"), F.col("item_id").alias("other_id"), "times"))
-    total = both.groupBy("item_id").agg(F.sum("times").alias("total"))
+    ends = counted.select(F.explode(F.array("item_id", "other_id")).alias("item_id"), "times")
+    total = ends.groupBy("item_id").agg(F.sum("times").alias("total"))
     other = total.select(F.col("item_id").alias("other_id"), F.col("total").alias("other_total"))
     likeness = F.col("times") / F.sqrt(F.col("total").cast("double") * F.col("other_total"))
-    alike = both.join(total, "item_id").join(other, "other_id").select("item_id", "other_id", likeness.alias("likeness"))
-    return top_n(alike, ["item_id"], [F.desc("likeness"), F.col("other_id")], n).drop("rank")
+    alike = counted.join(total, "item_id").join(other, "other_id").select("item_id", "other_id", likeness.alias("likeness"))
+    # Both directions of a pair are made last, so that the joins move it once.
+    ways = F.array(F.struct("item_id", "other_id"), F.struct(F.col("other_id").alias("item_id"), F.col("item_id").alias("other_id")))
+    both = alike.select(F.inline(ways), "likeness")
+    return top_n(both, ["item_id"], [F.desc("likeness"), F.col("other_id")], n).drop("rank")
+
+
+def visitor_tastes(events: DataFrame) -> DataFrame:
+    """``user_id, item_id, weight``: the strongest interest that a visitor showed in an item, by ``INTEREST``."""
+    weight = F.coalesce(*[F.when(F.col("behavior") == name, w) for name, w in INTEREST.items()])
+    return events.groupBy("user_id", "item_id").agg(F.max(weight).alias("weight"))
 
 
 def item_recommendations(events: DataFrame, similar: DataFrame, n: int = 10) -> DataFrame:
@@ -80,20 +92,51 @@ def item_recommendations(events: DataFrame, similar: DataFrame, n: int = 10) ->
     bought, weighted by ``INTEREST``. Where these are fewer than ``n``, the items that interest the
     most visitors follow with score 0.
     """
-    weight = F.coalesce(*[F.when(F.col("behavior") == name, w) for name, w in INTEREST.items()])
-    tastes = events.groupBy("user_id", "item_id").agg(F.max(weight).alias("weight"))
-    scored = tastes.join(similar, "item_id").select(
-        "user_id", F.col("other_id").alias("item_id"), (F.col("weight") * F.col("likeness")).alias("score"), F.lit(None).cast("int").alias("place")
+    return recommend(visitor_tastes(events), similar, n)
+
+
+def recommend(tastes: DataFrame, similar: DataFrame, n: int = 10, common: int = 20_000) -> DataFrame:
+    """:func:`item_recommendations` from ``visitor_tastes``, which is read several times.
+
+    Similar items travel to a visitor as one list per taste, and are only spread out and added up
+    where all of the visitor's tastes are. Items with more than one in ``common`` of all tastes,
+    which are fewer than ``common``, have their lists sent to every task instead.
+    """
+    interest = tastes.groupBy("item_id").agg(F.sum("weight").alias("weight"), F.count(F.lit(1)).alias("visitors"))
+    most = interest.orderBy(F.desc("weight"), "item_id").limit(2 * n).collect()
+    popular = F.array(*[F.lit(row.item_id).cast("long") for row in most]).cast("array<long>")
+    total = tastes.count()
+    cores = tastes.sparkSession.sparkContext.defaultParallelism
+    by_user, by_item = max(cores, total // TASTES_PER_TASK), max(cores, total // (8 * TASTES_PER_TASK))
+    often = F.broadcast(interest.where(F.col("visitors") * common > total).select("item_id"))
+
+    def lists(rows: DataFrame, others: str, likeness: str) -> DataFrame:
+        alike = rows.groupBy("item_id").agg(F.collect_list(F.struct("other_id", "likeness")).alias("alike"))
+        return alike.select("item_id", F.col("alike.other_id").alias(others), F.col("alike.likeness").alias(likeness))
+
+    none = [F.lit(None).cast("array<long>").alias("others"), F.lit(None).cast("array<double>").alias("likeness")]
+    rare = tastes.join(often, "item_id", "left_anti").repartition(by_item, "item_id")
+    rare = rare.join(lists(similar.repartition(by_item, "item_id"), "others", "likeness"), "item_id", "left")
+    usual = tastes.select("user_id").distinct().select(
+        "user_id", F.lit(None).cast("long").alias("item_id"), F.lit(0.0).alias("weight"),
+        popular.alias("others"), F.transform(popular, lambda _: F.lit(0.0)).alias("likeness"),
+    )
+    told = rare.unionByName(tastes.join(often, "item_id", "left_semi").select("*", *none)).unionByName(usual)
+    told = told.repartition(by_user, "user_id")
+    told = told.join(F.broadcast(lists(similar.join(often, "item_id", "left_semi"), "often_others", "often_likeness")), "item_id", "left")
+
+    # An item that the visitor bought stands behind its similar ones, without a likeness.
+    bought = F.when(F.col("weight") == INTEREST["buy"], F.array("item_id")).otherwise(F.array().cast("array<long>"))
+    others = F.concat(F.coalesce("others", "often_others", F.array().cast("array<long>")), bought)
+    likeness = F.coalesce("likeness", "often_likeness", F.array().cast("array<double>"))
+    spread = told.select("user_id", "weight", F.inline(F.arrays_zip(others, likeness)).alias("item_id", "likeness"))
+    scores = spread.groupBy("user_id", "item_id").agg(
+        F.sum(F.col("weight") * F.col("likeness")).alias("score"), F.max(F.col("likeness").isNull()).alias("bought")
     )
-    most = tastes.groupBy("item_id").agg(F.sum("weight").alias("weight")).orderBy(F.desc("weight"), "item_id").limit(2 * n)
-    popular = F.array(*[F.lit(row.item_id).cast("long") for row in most.collect()]).cast("array<long>")
-    usual = tastes.select("user_id").distinct().select("user_id", F.posexplode(popular).alias("place", "item_id"), F.lit(0.0).alias("score"))
-    scores = scored.unionByName(usual).groupBy("user_id", "item_id").agg(F.sum("score").alias("score"), F.min("place").alias("place"))
-    bought = tastes.where(F.col("weight") == INTEREST["buy"]).select("user_id", "item_id")
-    fresh = scores.join(bought, ["user_id", "item_id"], "left_anti")
     # Rounded, since the order of a sum may change its last digits.
-    fresh = fresh.withColumn("score", F.round("score", 9))
-    return top_n(fresh, ["user_id"], [F.desc("score"), F.asc_nulls_last("place"), F.col("item_id")], n).select("user_id", "rank", "item_id", "score")
+    fresh = scores.where("not bought").select("user_id", "item_id", F.round("score", 9).alias("score"))
+    place = F.nullif(F.array_position(popular, F.col("item_id")), F.lit(0))
+    return top_n(fresh, ["user_id"], [F.desc("score"), F.asc_nulls_last(place), F.col("item_id")], n).select("user_id", "rank", "item_id", "score")
 
 
 # ------------------------------------------------------------------------- jobs
@@ -109,7 +152,8 @@ def item_recommendations_job(spark: SparkSession, source_dir: str, results_dir:
     events = read_table(spark, source_dir, "user_behavior").where(F.col("behavior").isin(*INTEREST))
     events = events.where("user_id is not null and item_id is not null and ts is not null")
     similar = publish(spark, "similar_items", {"result": similar_items(events)}, results_dir)
-    return publish(spark, "item_recommendations", {"result": item_recommendations(events, similar)}, results_dir)
+    tastes = publish(spark, "visitor_tastes", {"result": visitor_tastes(events)}, results_dir)
+    return publish(spark, "item_recommendations", {"result": recommend(tastes, similar)}, results_dir)
 
 
 # ---------------------------------------------------------------- expected-result SQL
