@@ -13,7 +13,8 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tidepool.operators.ordered import block_of, neighbour, prior_max, row_numbers
-from tidepool.operators.windows import sliding_window_counts
+from tidepool.operators.ranking import top_n
+from tidepool.operators.windows import range_counts, sliding_window_counts
 
 SETTINGS = settings(max_examples=12, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
 
@@ -33,6 +34,25 @@ def test_sliding_counts_match_brute_force(spark, rows, size, slide, parts):
     assert got == want
 
 
+spans = st.lists(st.tuples(st.sampled_from(["a", "b", "c", "d", None]), st.integers(-6, 12), st.integers(0, 14)), min_size=1, max_size=60)
+
+
+@SETTINGS
+@given(rows=spans, n=st.integers(1, 3), parts=st.integers(1, 5))
+def test_ranking_needs_only_leading_runs(spark, rows, n, parts):
+    ranges = spark.createDataFrame([(k, lo * 5, (lo + more) * 5) for k, lo, more in rows], "k string, lo long, hi long").repartition(parts)
+    order = [F.desc("count"), F.asc("k")]
+    every, leading = (top_n(range_counts(ranges, ["k"], "lo", "hi", 5, leading=x), ["window_end"], order, n) for x in (None, (n, 20)))
+    assert sorted(map(str, leading.collect())) == sorted(map(str, every.collect()))
+
+
+def test_rare_keys_are_left_out_before_windows_are_made(spark):
+    popular = [(k, 0, 95) for k in "abc" for _ in range(2)]
+    ranges = spark.createDataFrame(popular + [(f"rare{i}", 5, 90) for i in range(50)], "k string, lo long, hi long")
+    counts = range_counts(ranges, ["k"], "lo", "hi", 5, leading=(3, 100))
+    assert Counter(r["k"] for r in counts.collect()) == {"a": 20, "b": 20, "c": 20}
+
+
 ordered_rows = st.lists(st.tuples(st.integers(0, 2), st.integers(0, 60)), min_size=1, max_size=40)
 
 

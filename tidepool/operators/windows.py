hot_urls_stream: rank only URLs that can reach the top 3

Symptom: ranking the URLs of a micro-batch spilled to disk, more so with more requests.
Evidence: Spark's event log over 760,000 log lines (6 cores, 2 GB heap, memory fraction 0.2) shows all 643 MB of spill in the sort before the top 3: a rare URL became 120 rows there, one for each window.
Fix: three URLs that are requested steadily through ten minutes set a least count for those windows, and runs of windows below it are left out before they become rows; where no URL is steady, all stay.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 891 -> 784 s, shuffle 1.33 -> 1.29 GB, spill 0.01 -> 0.00 GB, read 2.59 -> 2.68 GB, longest task 13 -> 7 s, peak JVM execution memory of a task 1057 -> 298 MB; at 6 GB of input CPU 3355 -> 2609 s, shuffle 6.75 -> 6.71 GB, spill 10.99 -> 0.00 GB, read 16.67 -> 16.15 GB, longest task 61 -> 20 s, peak JVM execution memory of a task 1476 -> 940 MB; with hot keys, at 1 GB of input CPU 1012 -> 761 s, shuffle 1.33 -> 1.29 GB, spill 0.01 -> 0.00 GB, read 2.65 -> 2.59 GB, longest task 16 -> 6 s, peak JVM execution memory of a task 1057 -> 298 MB.

@@ -25,6 +25,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidepool.functions.time import ceil_to, floor_to
+from tidepool.operators.ranking import top_n
 
 
 def _c(c: Column | str) -> Column:
@@ -88,6 +89,30 @@ def range_runs(
     )
 
 
+def leading_runs(
+    runs: DataFrame, keys: Sequence[str], step: int, n: int, width: int, count_col: str = "count"
+) -> DataFrame:
+    """Runs of :func:`range_runs` that may hold one of the ``n`` highest counts at a point.
+
+    The points are cut into blocks of ``width``, a multiple of ``step``. If ``n`` keys count ``c`` or
+    more all through a block, lower counts have no place in its rankings and are left out before a run
+    becomes single points. Where a few keys are popular, next to nothing of a long tail is left to sort.
+    """
+    starts = F.sequence(floor_to("first_point", width), floor_to("last_point", width), F.lit(width).cast("long"))
+    pieces = runs.withColumn("_block", F.explode(starts)).withColumns(
+        {
+            "first_point": F.greatest("first_point", "_block"),
+            "last_point": F.least("last_point", F.col("_block") + (width - step)),
+        }
+    )
+    held = F.sum(F.col("last_point") - F.col("first_point") + step)
+    steady = pieces.groupBy(*keys, "_block").agg(held.alias("_held"), F.min(count_col).alias("_least")).where(F.col("_held") == width)
+    nth = top_n(steady, ["_block"], [F.desc("_least")], n, rank_col="_rank").where(F.col("_rank") == n)
+    floors = nth.select("_block", F.col("_least").alias("_floor"))  # one small row per block, however many keys there are
+    ranked = pieces.join(F.broadcast(floors), "_block", "left").where(F.col(count_col) >= F.coalesce("_floor", F.lit(0)))
+    return ranked.select(*keys, "first_point", "last_point", count_col)
+
+
 def range_counts(
     ranges: DataFrame,
     keys: Sequence[str],
@@ -97,12 +122,16 @@ def range_counts(
     count_col: str = "count",
     point_col: str = "window_end",
     weight: str | None = None,
+    leading: tuple[int, int] | None = None,
 ) -> DataFrame:
     """For every grid point (multiples of ``step``), count the rows whose closed
     range ``[lo, hi]`` holds it, per key; points with a count of zero are left
     out.  With ``weight``, each row counts as its weight (pre-counted panes).
+    For a ranking, ``leading`` gives ``n`` and ``width`` of :func:`leading_runs`.
     """
     runs = range_runs(ranges, keys, lo, hi, step, count_col, weight)
+    if leading:
+        runs = leading_runs(runs, keys, step, *leading, count_col)
     points = F.sequence("first_point", "last_point", F.lit(step).cast("long"))
     return runs.select(*keys, F.explode(points).alias(point_col), count_col)
 
