ingest_event_files: read each text file once

Symptom: every text file was read and parsed twice, once for the typed events and again for the rejected lines.
Evidence: 2,133,601 rows read for 534,000 lines; the stage for the rejects alone scanned all lines again.
Fix: one write per feed puts events and other lines into folders of their own (accepted=true and accepted=false), without sorting; the rejects table is then made from the second folder. Readers of a feed's table now take the events from accepted=true.
Effect: at 1 GB of input CPU 1288 -> 839 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 5.70 -> 3.44 GB, longest task 42 -> 24 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 6048 -> 2733 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 34.31 -> 20.68 GB, longest task 36 -> 25 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 1 GB of input CPU 1311 -> 629 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 5.62 -> 3.38 GB, longest task 37 -> 15 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -23,25 +23,30 @@ EVENT_LINES: dict[str, StructType] = {
 
 
 def typed_events(parsed: DataFrame) -> DataFrame:
-    """Accepted lines with ``ts`` as the UTC timestamp ``event_time``."""
-    rows = accepted(parsed).withColumn("event_time", seconds_ts("ts"))
+    """Parsed lines with ``ts`` as the UTC timestamp ``event_time``; ``line`` stays where it wasn't accepted."""
+    rows = parsed.withColumns({"event_time": seconds_ts("ts"), "line": F.when(~F.col("accepted"), F.col("line"))})
     others = [c for c in rows.columns if c not in ("user_id", "event_time", "ts", "line", "accepted")]
-    return rows.select("user_id", "event_time", *others)
+    return rows.select("user_id", "event_time", *others, "line", "accepted")
+
+
+def rejected_lines(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """``feed, line`` of the lines that weren't accepted."""
+    rejects = [table.where(~F.col("accepted")).select(F.lit(feed).alias("feed"), "line") for feed, table in tables.items()]
+    return reduce(DataFrame.unionByName, rejects)
 
 
 def ingest_event_files(spark: SparkSession, folders: Mapping[str, str], results_dir: str | None = None) -> DataFrame:
-    """Read the text files of each feed (a key of ``EVENT_LINES``) from its folder.
+    """Read the text files of each feed (a key of ``EVENT_LINES``) from its folder, once.
 
-    Writes one typed table per feed and ``rejects`` (``feed, line``), and returns all accepted
-    events with their ``feed``; columns that a feed lacks are null.
+    Writes one typed table per feed, with its events in the folder ``accepted=true`` and its other lines
+    in ``accepted=false``, and ``rejects`` (``feed, line``). Returns all accepted events with their
+    ``feed``; columns that a feed lacks are null.
     """
-    outputs, rejects = {}, []
+    outputs = {}
     for feed, folder in folders.items():
         lines = spark.read.option("lineSep", "\n").text(folder).withColumnRenamed("value", "line")
-        parsed = parse_delimited_lines(lines, EVENT_LINES[feed])
-        outputs[feed] = typed_events(parsed)
-        rejects.append(parsed.where(~F.col("accepted")).select(F.lit(feed).alias("feed"), "line"))
-    outputs["rejects"] = reduce(DataFrame.unionByName, rejects)
-    written = publish_all(spark, "ingest_event_files", outputs, results_dir)
-    events = [written[feed].select(F.lit(feed).alias("feed"), "*") for feed in folders]
+        outputs[feed] = typed_events(parse_delimited_lines(lines, EVENT_LINES[feed]))
+    branches = dict.fromkeys(outputs, ["accepted"])
+    written = publish_all(spark, "ingest_event_files", outputs | {"rejects": rejected_lines}, results_dir, partition_by=branches)
+    events = [accepted(written[feed]).drop("line", "accepted").select(F.lit(feed).alias("feed"), "*") for feed in folders]
     return reduce(lambda one, other: one.unionByName(other, allowMissingColumns=True), events)
